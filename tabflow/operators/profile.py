@@ -174,9 +174,21 @@ def missing_profile(df: DataFrame) -> DataFrame:
     values. One aggregate computes every count; the result is unpivoted on
     the JVM with ``inline``.
     """
+    return missing_rows(missing_counts(df), df.schema.fields)
+
+
+def missing_counts(df: DataFrame) -> DataFrame:
+    """One row: ``_rows`` and ``m<i>``, the missing count of column i.
+
+    Plain sums and counts, so it also runs as a streaming aggregation.
+    """
     fields = df.schema.fields
     aggs = [F.count_if(is_missing(F.col(f.name), f.dataType)).alias(f"m{i}") for i, f in enumerate(fields)]
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+    return df.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+
+
+def missing_rows(counts: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    """Unpivot ``missing_counts`` into one row per column."""
     rows = F.array(*[
         F.struct(
             F.lit(i + 1).cast("int").alias("column_position"),
