@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import is_nan_or_null
+from tabflow.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -69,8 +70,22 @@ def assembler(spec: ModelSpec, on_invalid: str = "skip") -> VectorAssembler:
     return VectorAssembler(inputCols=spec.vec_cols + list(spec.numeric), outputCol="features", handleInvalid=on_invalid)
 
 
+# Execution settings of the forest, separate from what it learns: a larger
+# histogram budget lets each pass over the data grow more nodes at once, and
+# cached node ids avoid shipping the growing trees to every task.
+FOREST_EXECUTION = {"maxMemoryInMB": 1024, "cacheNodeIds": True, "checkpointInterval": 10}
+
+
 def forest(spec: ModelSpec) -> RandomForestClassifier:
-    return RandomForestClassifier(labelCol=spec.label, featuresCol="features", **spec.forest)
+    return RandomForestClassifier(labelCol=spec.label, featuresCol="features", **{**FOREST_EXECUTION, **spec.forest})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition an input with fewer partitions than the cluster has task
+    slots, so every iteration of a fit uses all of them. Large inputs are
+    left as they are (no extra shuffle)."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
 def encoding_pipeline(spec: ModelSpec) -> Pipeline:
@@ -124,12 +139,14 @@ def require_valid(features: DataFrame, spec: ModelSpec) -> None:
 def fit_model(features: DataFrame, spec: ModelSpec, validate: bool = True) -> PipelineModel:
     """Validate, then fit indexer, encoder, assembler and forest.
 
-    The prepared input is persisted while fitting: the indexer, the split
-    finder and the forest each read it.
+    The prepared input is spread over all task slots and persisted while
+    fitting: the indexer, the split finder and every level of the forest
+    read it. Forest checkpoints go to the session's shared folder.
     """
     if validate:
         require_valid(features, spec)
-    prepared = blank_categories_to_null(features, spec.categorical).persist()
+    checkpoint_root(features.sparkSession)
+    prepared = spread(blank_categories_to_null(features, spec.categorical)).persist()
     try:
         return model_pipeline(spec).fit(prepared)
     finally:

@@ -41,10 +41,10 @@ def csv_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
     final line feed does not make an extra line. ``landed_at`` is the file's
     modification time.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(landing_dir).select(
+    files = reader.text(landing_dir, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.regexp_replace(F.col("value"), r"\n$", "").alias("text"),
