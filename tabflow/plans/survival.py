@@ -84,7 +84,6 @@ def survival_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile, build features, evaluate a holdout forest, refit, score and
     write the prediction file; returns the file read back."""
     out_dir = work_path(spark, "survival_workflow")
-    eda_report(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/eda_report")
     result = run_workflow(
         Q.labelled_features(spark, data_dir, keep_id=True),
         Q.unlabelled_features(spark, data_dir),
@@ -92,6 +91,7 @@ def survival_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
         SPEC.id_col,
         out_dir,
         seed=SPLIT_SEED,
+        side_jobs={"eda_report": lambda: eda_report(spark, data_dir)},
     )
     schema = T.StructType([T.StructField(SPEC.id_col, T.LongType()), T.StructField(SPEC.label, T.IntegerType())])
     return read_csv(spark, result.predictions_path, schema=schema)

@@ -10,6 +10,8 @@ file, and returns where they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -88,18 +90,39 @@ def run_workflow(
     key: str,
     out_dir: str,
     seed: int = 42,
+    side_jobs: dict[str, Callable[[], DataFrame]] | None = None,
 ) -> WorkflowResult:
     """Validate, evaluate on a holdout, refit on all labelled rows, score the
     unlabelled rows and write ``<out_dir>/predictions`` as headed CSV of
     ``key,label`` in key order (replacing earlier output) and
-    ``<out_dir>/metrics`` as a one-row Parquet record."""
+    ``<out_dir>/metrics`` as a one-row Parquet record.
+
+    The holdout fit, the refit and any ``side_jobs`` (name -> DataFrame,
+    written to ``<out_dir>/<name>``) do not depend on each other, so they are
+    submitted together: Spark interleaves their tasks, filling slots that a
+    single fit leaves idle between its iterations.
+    """
     require_valid(labelled, spec)
-    held = holdout(labelled, spec, key, seed)
     metrics_path = f"{out_dir}/metrics"
-    held.metrics(spec.label).write.mode("overwrite").parquet(metrics_path)
-    held.scored.unpersist()
 
-    model = refit(labelled, spec)
+    def evaluate() -> None:
+        held = holdout(labelled, spec, key, seed)
+        try:
+            held.metrics(spec.label).write.mode("overwrite").parquet(metrics_path)
+        finally:
+            held.scored.unpersist()
+
+    def write_side(name: str, build: Callable[[], DataFrame]) -> None:
+        build().write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    side = dict(side_jobs or {})
+    with ThreadPoolExecutor(max_workers=2 + len(side)) as pool:
+        refitted = pool.submit(refit, labelled, spec)
+        waits = [pool.submit(evaluate)] + [pool.submit(write_side, n, b) for n, b in side.items()]
+        model = refitted.result()
+        for w in waits:
+            w.result()
+
     scored = score(model, unlabelled, spec, keep=[key])
     predictions = scored.select(key, F.col("prediction").cast("int").alias(spec.label))
     predictions_path = f"{out_dir}/predictions"
