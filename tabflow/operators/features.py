@@ -69,13 +69,15 @@ def engineer_features(
     imputation: Imputation,
     spec: PassengerSpec = PASSENGERS,
     keep_id: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Impute, derive and drop: the model's feature table for ``df``.
 
     Statistics come from ``imputation`` only, so the table being transformed
     never changes them. Name, Ticket and Cabin are dropped; the id is kept
-    when ``keep_id``; the label passes through when present.
+    when ``keep_id``; the label passes through when present; ``keep`` names
+    further columns carried in front (such as a record's file and line).
     """
     filled = imputation.transform(df)
     derived = derive_features(filled, spec)
-    return derived.select(*feature_columns(spec, keep_id, spec.label in df.columns))
+    return derived.select(*keep, *feature_columns(spec, keep_id, spec.label in df.columns))

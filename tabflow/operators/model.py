@@ -73,7 +73,7 @@ def assembler(spec: ModelSpec, on_invalid: str = "skip") -> VectorAssembler:
 # Execution settings of the forest, separate from what it learns: a larger
 # histogram budget lets each pass over the data grow more nodes at once, and
 # cached node ids avoid shipping the growing trees to every task.
-FOREST_EXECUTION = {"maxMemoryInMB": 1024, "cacheNodeIds": True, "checkpointInterval": 10}
+FOREST_EXECUTION = {"maxMemoryInMB": 512, "cacheNodeIds": True, "checkpointInterval": 10}
 
 
 def forest(spec: ModelSpec) -> RandomForestClassifier:

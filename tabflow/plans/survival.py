@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tabflow.functions.columns import rate_pct
 from tabflow.operators import metrics as M
 from tabflow.operators import profile as P
-from tabflow.operators.features import family_size
+from tabflow.operators.features import engineer_features, family_size
 from tabflow.operators.model import score
 from tabflow.plans import passengers as Q
 from tabflow.plans.fitted import memo
@@ -19,7 +19,8 @@ from tabflow.plans.presets import AGE_BAND_WIDTH, SPLIT_SEED
 from tabflow.plans.workflow import Holdout, holdout, refit, run_workflow
 from tabflow.session import work_path
 from tabflow.sources.csv import read_csv
-from tabflow.sources.tables import labelled_passengers
+from tabflow.sources.manifests import KIND_RECORD, classify_lines
+from tabflow.sources.tables import labelled_passengers, manifest_lines
 
 SPEC = Q.SPEC
 MODEL_SPEC = Q.MODEL_SPEC
@@ -76,6 +77,19 @@ def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(model, Q.unlabelled_features(spark, data_dir), MODEL_SPEC, keep=[SPEC.id_col])
 
 
+def score_landed_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-1 probability and prediction for every well-formed record of
+    the landed files without a label column, scored by the forest refitted
+    on all labelled rows with statistics learned from the labelled table.
+    Records that cannot be scored (a numeric feature still missing) are
+    left out, as in ``score_unlabelled``."""
+    classified = classify_lines(manifest_lines(spark, data_dir))
+    arrivals = classified.filter((F.col("kind") == KIND_RECORD) & ~F.col("labelled_file")).drop("Survived")
+    features = engineer_features(arrivals, Q.fitted_imputation(spark, data_dir), SPEC, keep_id=True,
+                                 keep=("file_name", "line_no"))
+    return score(full_model(spark, data_dir), features, MODEL_SPEC, keep=["file_name", "line_no", SPEC.id_col])
+
+
 def model_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.prediction_counts(score_unlabelled(spark, data_dir))
 

@@ -106,3 +106,19 @@ def test_label_is_not_a_feature(spark, sf001):
     model = S.full_model(spark, sf001)
     assembler = model.stages[2]
     assert Q.SPEC.label not in assembler.getInputCols()
+
+
+def test_landed_score_records_are_scored_once(spark, sf001):
+    from tabflow.operators.model import unscorable_rows
+    from tabflow.sources.manifests import KIND_RECORD, classify_lines
+    from tabflow.sources.tables import manifest_lines
+
+    scored = S.score_landed_manifests(spark, sf001)
+    arrivals = classify_lines(manifest_lines(spark, sf001)).filter(
+        (F.col("kind") == KIND_RECORD) & ~F.col("labelled_file"))
+    features = S.engineer_features(arrivals.drop("Survived"), Q.fitted_imputation(spark, sf001), Q.SPEC,
+                                   keep=("file_name", "line_no"))
+    expected = arrivals.count() - unscorable_rows(features, Q.SPEC.numeric, ["file_name", "line_no"]).count()
+    rows = scored.collect()
+    assert len(rows) == expected == len({(r.file_name, r.line_no) for r in rows})
+    assert all(r.prediction in (0.0, 1.0) and 0.0 <= r.p_survived <= 1.0 for r in rows)
