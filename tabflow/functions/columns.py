@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -37,6 +38,7 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def is_nan_or_null(c: str | Column) -> Column:
+    """True for NULL or NaN."""
     c = col_of(c)
     return c.isNull() | F.isnan(c)
 

@@ -27,15 +27,13 @@ from tabflow.plans.presets import (
 )
 
 
-def raw_title(df: DataFrame, spec: PassengerSpec = PASSENGERS):
-    return extract_token(F.col(spec.name), TITLE_PATTERN, 1)
-
-
-def title(raw):
-    return recode(raw, TITLE_RECODE)
+def title(name):
+    """The honorific in a name, folded into common values."""
+    return recode(extract_token(name, TITLE_PATTERN, 1), TITLE_RECODE)
 
 
 def family_size(spec: PassengerSpec = PASSENGERS):
+    """SibSp + Parch + 1; NULL when either is NULL."""
     return row_sum([spec.siblings, spec.parents], 1)
 
 
@@ -43,7 +41,7 @@ def derive_features(df: DataFrame, spec: PassengerSpec = PASSENGERS) -> DataFram
     """Add Title, FamilySize, IsAlone, AgeGroup, FareGroup and Deck."""
     size = family_size(spec)
     return df.withColumns({
-        "Title": title(extract_token(F.col(spec.name), TITLE_PATTERN, 1)),
+        "Title": title(F.col(spec.name)),
         "FamilySize": size,
         "IsAlone": indicator(size == 1),
         "AgeGroup": bucketize(F.col(spec.age), AGE_EDGES, AGE_LABELS),
@@ -53,6 +51,7 @@ def derive_features(df: DataFrame, spec: PassengerSpec = PASSENGERS) -> DataFram
 
 
 def feature_columns(spec: PassengerSpec, keep_id: bool, with_label: bool) -> list[str]:
+    """Column order of a feature table."""
     cols = [
         "Pclass", spec.group_keys[1], spec.age, spec.siblings, spec.parents, spec.fare, spec.port,
         "Title", "FamilySize", "IsAlone", "AgeGroup", "FareGroup", "Deck",

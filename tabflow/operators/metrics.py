@@ -69,6 +69,7 @@ def metrics_from_counts(counts: DataFrame, names: dict[str, str] | None = None)
 
 
 def classification_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """Accuracy and class-weighted precision, recall and F1 in one pass."""
     return metrics_from_counts(confusion_counts(scored, label, prediction))
 
 

@@ -54,6 +54,7 @@ def blank_categories_to_null(df: DataFrame, categorical: Sequence[str]) -> DataF
 
 
 def indexer(spec: ModelSpec) -> StringIndexer:
+    """One multi-column indexer: frequency order, ties alphabetical, unseen and NULL kept."""
     return StringIndexer(
         inputCols=list(spec.categorical),
         outputCols=spec.index_cols,
@@ -63,10 +64,12 @@ def indexer(spec: ModelSpec) -> StringIndexer:
 
 
 def encoder(spec: ModelSpec) -> OneHotEncoder:
+    """One multi-column one-hot encoder on the indices."""
     return OneHotEncoder(inputCols=spec.index_cols, outputCols=spec.vec_cols, dropLast=True)
 
 
 def assembler(spec: ModelSpec, on_invalid: str = "skip") -> VectorAssembler:
+    """One-hot blocks then numeric features into ``features``."""
     return VectorAssembler(inputCols=spec.vec_cols + list(spec.numeric), outputCol="features", handleInvalid=on_invalid)
 
 
@@ -77,6 +80,7 @@ FOREST_EXECUTION = {"maxMemoryInMB": 512, "cacheNodeIds": True, "checkpointInter
 
 
 def forest(spec: ModelSpec) -> RandomForestClassifier:
+    """The random forest with the spec's settings."""
     return RandomForestClassifier(labelCol=spec.label, featuresCol="features", **{**FOREST_EXECUTION, **spec.forest})
 
 
@@ -89,10 +93,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def encoding_pipeline(spec: ModelSpec) -> Pipeline:
+    """Indexer and encoder only."""
     return Pipeline(stages=[indexer(spec), encoder(spec)])
 
 
 def model_pipeline(spec: ModelSpec) -> Pipeline:
+    """Indexer, encoder, assembler and forest."""
     return Pipeline(stages=[indexer(spec), encoder(spec), assembler(spec), forest(spec)])
 
 

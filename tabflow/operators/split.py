@@ -23,6 +23,7 @@ def key_hash_side(key: str | Column, seed: int = 42, train_fraction: float = 0.8
 
 
 def key_hash_split(df: DataFrame, key: str, seed: int = 42, train_fraction: float = 0.8, name: str = "split") -> DataFrame:
+    """Add the keyed split side as a column."""
     return df.withColumn(name, key_hash_side(key, seed, train_fraction))
 
 
@@ -32,6 +33,7 @@ def random_side(seed: int = 42, validation_fraction: float = 0.2) -> Column:
 
 
 def random_split(df: DataFrame, seed: int = 42, validation_fraction: float = 0.2, name: str = "split") -> DataFrame:
+    """Add the seeded per-row random split side as a column."""
     return df.withColumn(name, random_side(seed, validation_fraction))
 
 

@@ -40,6 +40,7 @@ def doc_quality_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_quality_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the document view, in one scan."""
     return P.missing_profile(doc_quality_view(spark, data_dir))
 
 

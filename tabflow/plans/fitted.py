@@ -16,6 +16,7 @@ _CACHE: dict[tuple, Any] = {}
 
 
 def memo(spark: SparkSession, data_dir: str, what: str, build: Callable[[], Any], *params: Any) -> Any:
+    """Build once per (session, data directory, kind, parameters) and reuse."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), what, *params)
     if key not in _CACHE:
         _CACHE[key] = build()

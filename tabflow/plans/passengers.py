@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from tabflow.functions.columns import bucketize, extract_token, prefix_category, recode
 from tabflow.operators import metrics as M
 from tabflow.operators import profile as P
-from tabflow.operators.features import derive_features, engineer_features, family_size
+from tabflow.operators.features import engineer_features, family_size
 from tabflow.operators.impute import Imputation, fit_imputation
-from tabflow.operators.model import ModelSpec, blank_categories_to_null, encoding_pipeline, unscorable_rows as unscorable
-from tabflow.operators.model import validation_checks
+from tabflow.operators.model import (
+    ModelSpec,
+    assembler,
+    blank_categories_to_null,
+    encoding_pipeline,
+    validation_checks,
+)
+from tabflow.operators.model import unscorable_rows as unscorable
 from tabflow.operators.quantiles import column_mode, group_median, table_median
 from tabflow.operators.split import key_hash_split as hash_split
 from tabflow.operators.split import random_split, split_sizes as sizes
@@ -116,12 +122,16 @@ def impute_age_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_embarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabelled ports with NULL or '' replaced by the labelled table's most
+    frequent port; other values, case and spaces included, are kept."""
     fitted = fitted_imputation(spark, data_dir)
     df = unlabelled_passengers(spark, data_dir).select(SPEC.id_col, SPEC.port)
     return fitted.fill_mode(df)
 
 
 def impute_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabelled fares with NULL filled by the labelled table's approximate
+    median fare; NaN and zero fares are values and stay."""
     fitted = fitted_imputation(spark, data_dir)
     df = unlabelled_passengers(spark, data_dir).select(SPEC.id_col, SPEC.fare)
     return fitted.fill_median(df, flag="Fare_was_missing")
@@ -130,6 +140,8 @@ def impute_fare(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- derived columns
 
 def title_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled passenger's raw honorific from the name and its folded form
+    (rare titles to Rare, synonyms to Miss / Mrs)."""
     df = labelled_passengers(spark, data_dir)
     raw = extract_token(F.col(SPEC.name), TITLE_PATTERN, 1)
     return df.select(SPEC.id_col, SPEC.name, raw.alias("Raw_Title")).withColumn(
@@ -138,6 +150,8 @@ def title_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Family size aboard (siblings or spouses + parents or children + 1) and the
+    travelling-alone flag."""
     df = labelled_passengers(spark, data_dir)
     size = family_size(SPEC)
     return df.select(
@@ -148,16 +162,19 @@ def family_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_group_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Life stage of the raw age, bins closed on the right; a missing or NaN age is Senior."""
     df = labelled_passengers(spark, data_dir)
     return df.select(SPEC.id_col, SPEC.age, bucketize(F.col(SPEC.age), AGE_EDGES, AGE_LABELS).alias("AgeGroup"))
 
 
 def fare_group_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price band of the raw fare, bins closed on the right; a missing or NaN fare is Very_High."""
     df = labelled_passengers(spark, data_dir)
     return df.select(SPEC.id_col, SPEC.fare, bucketize(F.col(SPEC.fare), FARE_EDGES, FARE_LABELS).alias("FareGroup"))
 
 
 def deck_from_cabin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deck: the first character of the cabin as stored, or Unknown when the cabin is missing."""
     df = labelled_passengers(spark, data_dir)
     return df.select(SPEC.id_col, SPEC.cabin, prefix_category(F.col(SPEC.cabin), 1, DECK_DEFAULT).alias("Deck"))
 
@@ -165,11 +182,15 @@ def deck_from_cabin(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feature tables
 
 def labelled_features(spark: SparkSession, data_dir: str, exact: bool = False, keep_id: bool = True) -> DataFrame:
+    """Feature table of the labelled passengers (id and label kept), statistics
+    learned from the same table."""
     fitted = fitted_imputation(spark, data_dir, exact)
     return engineer_features(labelled_passengers(spark, data_dir), fitted, SPEC, keep_id=keep_id)
 
 
 def unlabelled_features(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
+    """Feature table of the unlabelled passengers, statistics learned from the
+    labelled table only."""
     fitted = fitted_imputation(spark, data_dir, exact)
     return engineer_features(unlabelled_passengers(spark, data_dir), fitted, SPEC, keep_id=True)
 
@@ -210,11 +231,14 @@ def validate_training_input(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- splits
 
 def key_hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed 80/20 split of the labelled rows: repeatable on any layout, every
+    copy of an id on one side."""
     df = labelled_passengers(spark, data_dir).select(SPEC.id_col)
     return hash_split(df, SPEC.id_col, seed=SPLIT_SEED)
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows on each side of the keyed split."""
     return sizes(key_hash_split(spark, data_dir))
 
 
@@ -227,6 +251,7 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- encodings
 
 def fitted_encoding(spark: SparkSession, data_dir: str):
+    """Category indices and one-hot encoder learned once from the labelled feature rows."""
     def build():
         features = blank_categories_to_null(labelled_features(spark, data_dir, exact=True), MODEL_SPEC.categorical)
         return encoding_pipeline(MODEL_SPEC).fit(features)
@@ -284,8 +309,6 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero entries of each scorable passenger's feature vector."""
-    from tabflow.operators.model import assembler
-
     encoded = _encoded_unlabelled(spark, data_dir)
     vectors = assembler(MODEL_SPEC, on_invalid="skip").transform(encoded)
     return (
@@ -298,6 +321,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 def survival_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, positives and the positive share of rows per travel class, NULL class included."""
     return P.rate_by(
         labelled_passengers(spark, data_dir), ["Pclass"], SPEC.label,
         measures=["Total", "Positives", "ShareOfRows"],
@@ -306,6 +330,7 @@ def survival_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survival_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, positives, rate and percentage per recorded sex value, exactly as stored."""
     return P.rate_by(
         labelled_passengers(spark, data_dir), ["Sex"], SPEC.label,
         measures=["Total", "Positives", "Rate", "Pct"],
@@ -315,6 +340,7 @@ def survival_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survival_by_class_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, positives, rate and percentage per (travel class, recorded sex)."""
     return P.rate_by(
         labelled_passengers(spark, data_dir), ["Pclass", "Sex"], SPEC.label,
         measures=["Total", "Positives", "Rate", "Pct"],
@@ -323,6 +349,7 @@ def survival_by_class_sex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survival_by_family_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, rate and percentage per family size aboard."""
     return P.rate_by(
         labelled_passengers(spark, data_dir), {"FamilySize": family_size(SPEC)}, SPEC.label,
         measures=["Total", "Rate", "Pct"],
@@ -331,6 +358,7 @@ def survival_by_family_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survival_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, rate and percentage per raw port code; NULL and '' are separate groups."""
     return P.rate_by(
         labelled_passengers(spark, data_dir), [SPEC.port], SPEC.label,
         measures=["Total", "Rate", "Pct"],
@@ -340,18 +368,22 @@ def survival_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean fare and outcome rate per ten-year age band of passengers with a known age."""
     return P.band_profile(labelled_passengers(spark, data_dir), SPEC.age, AGE_BAND_WIDTH, SPEC.label, SPEC.fare)
 
 
 def overall_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total rows, positives, negatives and the positive percentage."""
     return P.overall_rate(labelled_passengers(spark, data_dir), SPEC.label)
 
 
 def survived_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per outcome value."""
     return P.count_by(labelled_passengers(spark, data_dir), [SPEC.label])
 
 
 def embarked_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per raw port code, most frequent first: what the port imputation learns from."""
     return P.value_counts(labelled_passengers(spark, data_dir), [SPEC.port])
 
 
@@ -370,32 +402,39 @@ def best_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare mean, minimum, maximum and sample deviation per travel class."""
     return P.numeric_stats_by(labelled_passengers(spark, data_dir), ["Pclass"], SPEC.fare)
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the labelled table, in one scan."""
     return P.missing_profile(labelled_passengers(spark, data_dir))
 
 
 def missing_profile_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the unlabelled table, in one scan."""
     return P.missing_profile(unlabelled_passengers(spark, data_dir))
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed summary of every labelled column, in one scan."""
     return P.summary_stats(labelled_passengers(spark, data_dir))
 
 
 def age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of the known ages."""
     return P.column_summary(labelled_passengers(spark, data_dir), SPEC.age)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count, names and types of both passenger tables."""
     return P.table_shape(labelled_passengers(spark, data_dir), "passengers_labelled").unionByName(
         P.table_shape(unlabelled_passengers(spark, data_dir), "passengers_unlabelled")
     )
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty labelled records in a total order by id, as a repeatable preview."""
     return P.head_rows(labelled_passengers(spark, data_dir), 20, [SPEC.id_col])
 
 
@@ -433,22 +472,28 @@ def rule_scores(df: DataFrame) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and class-weighted precision, recall and F1 of the rule-based
+    scores, in one pass."""
     return M.classification_metrics(rule_scores(labelled_passengers(spark, data_dir)), SPEC.label)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (label, prediction) of the rule-based scores."""
     return M.confusion_matrix(rule_scores(labelled_passengers(spark, data_dir)), SPEC.label)
 
 
 def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC area of the rule-based scores, ties counting half."""
     return M.roc_auc(rule_scores(labelled_passengers(spark, data_dir)), SPEC.label, "score", num_bins=0)
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area of the rule-based scores with the curve thinned to about 1,000 points."""
     return M.roc_auc(rule_scores(labelled_passengers(spark, data_dir)), SPEC.label, "score", num_bins=1000)
 
 
 def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted positives, negatives and total of the rule-based scores."""
     return M.prediction_counts(rule_scores(labelled_passengers(spark, data_dir)))
 
 

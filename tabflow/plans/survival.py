@@ -68,6 +68,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (label, prediction) on the validation side of the holdout."""
     return holdout_run(spark, data_dir).confusion(SPEC.label)
 
 
@@ -91,6 +92,7 @@ def score_landed_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted positives, negatives and total among the scored unlabelled passengers."""
     return M.prediction_counts(score_unlabelled(spark, data_dir))
 
 

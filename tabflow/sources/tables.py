@@ -58,6 +58,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -67,12 +68,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def labelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger records with a known outcome."""
     return read_table(spark, data_dir, "passengers_labelled")
 
 
 def unlabelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger records to be scored."""
     return read_table(spark, data_dir, "passengers_unlabelled")
 
 
 def manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines of landed manifest files."""
     return read_table(spark, data_dir, "manifest_lines")

@@ -85,8 +85,10 @@ def start_ingest(lines: DataFrame, paths: IngestPaths, available_now: bool = Tru
 
 
 def ingested_records(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Every record ingested so far, each (file, line) once."""
     return read_appended(spark, paths.records, RECORD_SCHEMA)
 
 
 def ingested_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Every quarantined line so far, each (file, line) once."""
     return read_appended(spark, paths.quarantine, QUARANTINE_SCHEMA)
