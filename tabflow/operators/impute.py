@@ -1,6 +1,6 @@
-"""Imputation statistics learned from a reference table and applied to others.
+"""Imputation statistics learned from one table and applied to others.
 
-``fit_imputation`` learns, in three aggregation jobs over the reference table,
+``fit_imputation`` learns, in three aggregation jobs over the learning table,
 the median of one column per group, the median of another column over the
 whole table and the mode of a text column. The grouped medians stay a
 DataFrame (one row per group, checkpointed in the shared folder); the two
@@ -25,7 +25,7 @@ from tabflow.session import materialize
 
 
 class NothingToLearn(ValueError):
-    """Raised when a reference table has no value to learn a statistic from."""
+    """Raised when the learning table has no value to learn a statistic from."""
 
 
 @dataclass

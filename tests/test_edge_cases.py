@@ -64,7 +64,7 @@ def test_imputation_fills_only_missing_values_and_learns_from_reference(spark):
     target = spark.createDataFrame([
         (10, 1, "f", None, None, None),
         (11, 3, "m", None, 0.0, "s"),
-        (12, 2, "f", None, float("nan"), ""),   # group absent from the reference
+        (12, 2, "f", None, float("nan"), ""),   # group absent from the learning table
         (13, None, "f", None, 5.0, "Q"),       # NULL key matches nothing
         (14, 1, "f", float("nan"), 7.0, "C"),  # NaN age is a value
     ], "PassengerId bigint, Pclass int, Sex string, Age double, Fare double, Embarked string")
