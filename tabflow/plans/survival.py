@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabflow.functions.columns import rate_pct
+from tabflow.functions.columns import is_missing, pct, rate_pct
 from tabflow.operators import metrics as M
 from tabflow.operators import profile as P
 from tabflow.operators.features import engineer_features, family_size
@@ -17,7 +17,7 @@ from tabflow.plans import passengers as Q
 from tabflow.plans.fitted import memo
 from tabflow.plans.presets import AGE_BAND_WIDTH, SPLIT_SEED
 from tabflow.plans.workflow import Holdout, holdout, refit, run_workflow
-from tabflow.session import work_path
+from tabflow.session import materialize, work_path
 from tabflow.sources.csv import read_csv
 from tabflow.sources.manifests import KIND_RECORD, classify_lines
 from tabflow.sources.tables import labelled_passengers, manifest_lines
@@ -122,31 +122,34 @@ REPORT_COLUMNS = (
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of the labelled table as one long table.
-
-    Sections: ``overall``, ``class``, ``sex``, ``family_size``, ``port``,
-    ``age_band`` (outcome counts, rates and fare statistics per group, all
-    from one grouping-sets aggregate: one scan and one shuffle), then
-    ``best_class`` and ``best_age_band``, the two cohorts
-    (``cohort_exact_match``, ``cohort_any_age_match``: matching rows) and
-    ``missing`` (missing values per column, from one more scan).
+    """The profile of the labelled table as one long table, from two scans.
+
+    Sections ``overall``, ``class``, ``sex``, ``family_size``, ``port`` and
+    ``age_band`` hold outcome counts, rates and fare statistics per group,
+    all from one grouping-sets aggregate (one scan, one shuffle); that small
+    result is checkpointed and also yields ``best_class`` (highest rounded
+    percentage) and ``best_age_band`` (highest unrounded rate). A second
+    one-row aggregate gives the two cohorts (``cohort_exact_match``,
+    ``cohort_any_age_match``: matching rows) and ``missing`` (missing values
+    per column).
     """
     df = labelled_passengers(spark, data_dir)
     age = F.col(SPEC.age)
     band = F.when(age.isNotNull() & ~F.isnan(age), (F.floor(age / AGE_BAND_WIDTH) * AGE_BAND_WIDTH).cast("bigint"))
+    keys = ["k_class", "k_sex", "k_family", "k_port", "k_band"]
+    sections = ["class", "sex", "family_size", "port", "age_band"]
     base = df.select(
-        F.col("Pclass").cast("string").alias("k_class"),
+        F.col("Pclass").alias("k_class"),
         F.col("Sex").alias("k_sex"),
-        family_size(SPEC).cast("string").alias("k_family"),
+        family_size(SPEC).alias("k_family"),
         F.col(SPEC.port).alias("k_port"),
         band.alias("k_band"),
         SPEC.label,
         SPEC.fare,
     )
-    keys = ["k_class", "k_sex", "k_family", "k_port", "k_band"]
     lab = F.col(SPEC.label)
     fare = F.col(SPEC.fare)
-    grouped = base.groupingSets([[], ["k_class"], ["k_sex"], ["k_family"], ["k_port"], ["k_band"]], *keys).agg(
+    grouped = base.groupingSets([[], *[[k] for k in keys]], *keys).agg(
         F.grouping_id(*keys).alias("gid"),
         F.count(F.lit(1)).alias("rows"),
         F.sum(lab).alias("positives"),
@@ -156,49 +159,57 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(fare).alias("max_fare"),
         F.stddev_samp(fare).alias("stddev_fare"),
     )
-    # grouping_id sets a bit per key not grouped on, first key highest.
-    n = len(keys)
-    section = F.when(F.col("gid") == (1 << n) - 1, F.lit("overall"))
+    # grouping_id sets one bit per key not grouped on, the first key highest.
+    everything = (1 << len(keys)) - 1
+    gid_of = {name: everything ^ (1 << (len(keys) - 1 - i)) for i, name in enumerate(sections)}
+    section = F.when(F.col("gid") == everything, F.lit("overall"))
     value = F.lit(None).cast("string")
-    for i, (k, name) in enumerate(zip(keys, ["class", "sex", "family_size", "port", "age_band"])):
-        gid = ((1 << n) - 1) ^ (1 << (n - 1 - i))
-        section = section.when(F.col("gid") == gid, F.lit(name))
-        value = F.when(F.col("gid") == gid, F.col(k).cast("string")).otherwise(value)
-    profiles = grouped.filter(
-        # age bands exist only for known ages
-        ~((F.col("gid") == ((1 << n) - 1) ^ 1) & F.col("k_band").isNull())
-    ).select(
-        section.alias("section"),
-        F.when(F.col("gid") == ((1 << n) - 1) ^ 1,
-               F.concat((F.col("k_band") + 1).cast("string"), F.lit("-"), (F.col("k_band") + AGE_BAND_WIDTH).cast("string")))
-        .otherwise(value).alias("group_value"),
-        "rows", "positives", "rate", rate_pct(F.col("rate")).alias("pct"),
-        "avg_fare", "min_fare", "max_fare", "stddev_fare",
-    )
-
-    best_class = Q.best_class(spark, data_dir).select(
-        F.lit("best_class").alias("section"), F.col("Pclass").cast("string").alias("group_value"),
-        F.lit(None).cast("bigint").alias("rows"), F.lit(None).cast("bigint").alias("positives"),
-        F.lit(None).cast("double").alias("rate"), F.col("Survival_Percentage").alias("pct"),
+    for k, name in zip(keys, sections):
+        section = section.when(F.col("gid") == gid_of[name], F.lit(name))
+        value = F.when(F.col("gid") == gid_of[name], F.col(k).cast("string")).otherwise(value)
+    band_label = F.concat((F.col("k_band") + 1).cast("string"), F.lit("-"),
+                          (F.col("k_band") + AGE_BAND_WIDTH).cast("string"))
+    is_band = F.col("gid") == gid_of["age_band"]
+    profiles = (
+        grouped.filter(~(is_band & F.col("k_band").isNull()))  # bands exist only for known ages
+        .select(
+            section.alias("section"),
+            F.when(is_band, band_label).otherwise(value).alias("group_value"),
+            F.col("k_class"), F.col("k_band"),
+            "rows", "positives", "rate", rate_pct(F.col("rate")).alias("pct"),
+            "avg_fare", "min_fare", "max_fare", "stddev_fare",
+        )
     )
-    best_band = Q.best_age_band(spark, data_dir).select(
-        F.lit("best_age_band").alias("section"), F.col("AgeGroup").alias("group_value"),
-        F.col("Count").alias("rows"), F.lit(None).cast("bigint").alias("positives"),
-        F.col("Survival_Rate").alias("rate"), rate_pct(F.col("Survival_Rate")).alias("pct"),
+    profiles = materialize(profiles)
+    class_pct = pct(F.col("positives"), F.col("rows"))
+    best_class = P.top_groups(
+        profiles.filter(F.col("section") == "class").withColumn("__p", class_pct), "__p", ["k_class"]
+    ).select(F.lit("best_class").alias("section"), "group_value", "rows", "positives", "rate", F.col("__p").alias("pct"))
+    best_band = P.top_groups(profiles.filter(F.col("section") == "age_band"), "rate", ["k_band"]).select(
+        F.lit("best_age_band").alias("section"), "group_value", "rows", "positives", "rate", "pct")
+
+    cohorts = {
+        "cohort_exact_match": (F.col("Age") == 17.0) & (F.col("Sex") == "female") & (F.col("Pclass") == 1)
+        & (F.col("Parch") == 1),
+        "cohort_any_age_match": F.col("Age").isin(19.0, 20.0) & (F.col("Sex") == "male") & (F.col("Pclass") == 3)
+        & (F.col("SibSp") == 0) & (F.col("Parch") == 0),
+    }
+    fields = df.schema.fields
+    single = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(is_missing(F.col(f.name), f.dataType)).alias(f"m{i}") for i, f in enumerate(fields)],
+        *[F.count_if(F.coalesce(c, F.lit(False))).alias(f"__{n}") for n, c in cohorts.items()],
     )
-    cohorts = [
-        P.count_where(df, cond, "rows").select(F.lit(name).alias("section"), F.lit(None).cast("string").alias("group_value"), "rows")
-        for name, cond in [
-            ("cohort_exact_match", (F.col("Age") == 17.0) & (F.col("Sex") == "female") & (F.col("Pclass") == 1) & (F.col("Parch") == 1)),
-            ("cohort_any_age_match", F.col("Age").isin(19.0, 20.0) & (F.col("Sex") == "male") & (F.col("Pclass") == 3)
-             & (F.col("SibSp") == 0) & (F.col("Parch") == 0)),
-        ]
-    ]
-    missing = P.missing_profile(df).select(
+    single = materialize(single)
+    cohort_rows = single.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("section"), F.lit(None).cast("string").alias("group_value"), F.col(f"__{n}").alias("rows"))
+        for n in cohorts
+    ])))
+    missing = P.missing_rows(single, fields).select(
         F.lit("missing").alias("section"), F.col("column_name").alias("group_value"),
         F.col("missing").alias("rows"), F.col("missing_pct").alias("pct"),
     )
-    out = profiles
-    for part in [best_class, best_band, *cohorts, missing]:
+    out = profiles.drop("k_class", "k_band")
+    for part in [best_class, best_band, cohort_rows, missing]:
         out = out.unionByName(part, allowMissingColumns=True)
     return out.select(*[c.split()[0] for c in REPORT_COLUMNS.split(", ")])
