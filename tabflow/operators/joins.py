@@ -13,8 +13,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+# Per-type size estimates, as Spark's planner uses them (text counts 20 bytes).
+_FIXED_BYTES = {
+    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8,
+    T.FloatType: 4, T.DoubleType: 8, T.DateType: 4, T.TimestampType: 8, T.StringType: 20,
+}
+
+
+def _type_bytes(dtype: T.DataType) -> int:
+    for kind, size in _FIXED_BYTES.items():
+        if isinstance(dtype, kind):
+            return size
+    if isinstance(dtype, T.DecimalType):
+        return 8 if dtype.precision <= 18 else 16
+    if isinstance(dtype, T.StructType):
+        return sum(_type_bytes(f.dataType) for f in dtype.fields)
+    return 100
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Bytes per row by per-type size estimates, plus a row header."""
+    return 8 + sum(_type_bytes(f.dataType) for f in df.schema.fields)
 
 
 def lookup_join(
@@ -22,22 +46,23 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
     lookup_rows: int | None = None,
 ) -> DataFrame:
     """Left (or inner) equi-join of ``df`` to ``lookup`` on ``keys``.
 
     Keeps ``df``'s column order, followed by the lookup's other columns.
-    NULL keys match nothing. ``lookup`` should be materialised (cached or
-    checkpointed) since its size is counted first, unless the caller passes
-    a known ``lookup_rows``.
+    NULL keys match nothing. The lookup is broadcast when its row count times
+    its estimated row size stays within ``max_broadcast_bytes``. ``lookup``
+    should be materialised (cached or checkpointed) since its rows are
+    counted first, unless the caller passes a known ``lookup_rows``.
     """
     n = lookup.count() if lookup_rows is None else lookup_rows
     extra = [c for c in lookup.columns if c not in keys]
     # Fresh key names: the lookup is often derived from ``df`` itself, and
     # shared column identities would make the join condition ambiguous.
     renamed = lookup.select(*[F.col(k).alias(f"__lk{i}") for i, k in enumerate(keys)], *extra)
-    right = F.broadcast(renamed) if n <= max_broadcast_rows else renamed
+    right = F.broadcast(renamed) if n * estimated_row_bytes(lookup) <= max_broadcast_bytes else renamed
     cond = None
     for i, k in enumerate(keys):
         term = F.col(k) == F.col(f"__lk{i}")

@@ -65,3 +65,23 @@ def test_document_text_is_reduced_before_the_join(spark, data):
     assert above
     join_output = [line for line in above[0].splitlines() if line.startswith("Input")][0]
     assert "n_spaces" in join_output and not re.search(r"\btext#", join_output), text
+
+
+def test_lookup_join_keeps_order_and_falls_back_to_a_shuffle_join(spark):
+    from tabflow.operators.joins import lookup_join
+
+    df = spark.createDataFrame([(1, "a", 10.0), (2, None, 20.0), (3, "b", 30.0)], "id int, k string, v double")
+    lookup = spark.createDataFrame([("a", 1.5), ("b", 2.5)], "k string, m double")
+    joined = lookup_join(df, lookup, ["k"])
+    assert joined.columns == ["id", "k", "v", "m"]
+    assert sorted((r.id, r.m) for r in joined.collect()) == [(1, 1.5), (2, None), (3, 2.5)]
+    assert "BroadcastHashJoin" in plan(joined)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # let only the explicit bound decide
+    try:
+        big = lookup_join(df, lookup, ["k"], max_broadcast_bytes=1)
+        assert "BroadcastHashJoin" not in plan(big)
+        assert sorted((r.id, r.m) for r in big.collect()) == [(1, 1.5), (2, None), (3, 2.5)]
+    finally:
+        spark.conf.set(key, before)
