@@ -16,7 +16,7 @@ from tabflow.operators import profile as P
 from tabflow.operators.model import ModelSpec
 from tabflow.plans.presets import FOREST_PARAMS, SPLIT_SEED
 from tabflow.plans.workflow import run_workflow
-from tabflow.session import work_path
+from tabflow.session import output_path
 from tabflow.sources.csv import read_csv
 from tabflow.sources.tables import read_table
 
@@ -67,7 +67,7 @@ def doc_quality_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     view = doc_quality_view(spark, data_dir)
     labelled = view.filter(F.col("quality").isNotNull())
     unlabelled = view.filter(F.col("quality").isNull()).drop("quality")
-    out_dir = work_path(spark, "doc_quality_workflow")
+    out_dir = output_path(spark, "doc_quality_workflow", data_dir)
     result = run_workflow(labelled, unlabelled, DOC_MODEL, "doc_id", out_dir, seed=SPLIT_SEED)
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("quality", T.IntegerType())])
     return read_csv(spark, result.predictions_path, schema=schema)

@@ -41,7 +41,7 @@ from tabflow.plans.presets import (
     TITLE_PATTERN,
     TITLE_RECODE,
 )
-from tabflow.session import work_path
+from tabflow.session import output_path, work_path
 from tabflow.sources.csv import read_csv, write_csv
 from tabflow.sources.tables import LABELLED_PASSENGERS, labelled_passengers, unlabelled_passengers
 
@@ -104,7 +104,7 @@ def imputation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All learned statistics as one table, written to the shared folder
     and read back, as scoring and streaming jobs load it."""
     fitted = fitted_imputation(spark, data_dir)
-    path = work_path(spark, "imputation_statistics")
+    path = output_path(spark, "imputation_statistics", data_dir)
     fitted.save(path)
     return spark.read.parquet(path)
 
@@ -505,7 +505,7 @@ def write_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     df = unlabelled_passengers(spark, data_dir)
     female = F.coalesce((F.col("Sex") == F.lit("female")) & F.col("Pclass").isNotNull(), F.lit(False))
     preds = df.select(SPEC.id_col, F.when(female, F.lit(1)).otherwise(F.lit(0)).alias(SPEC.label))
-    path = work_path(spark, "predictions")
+    path = output_path(spark, "rule_predictions", data_dir)
     write_csv(preds, path, order_by=[SPEC.id_col])
     return read_csv(spark, path, schema=preds.schema)
 

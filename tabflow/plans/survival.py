@@ -17,7 +17,7 @@ from tabflow.plans import passengers as Q
 from tabflow.plans.fitted import memo
 from tabflow.plans.presets import AGE_BAND_WIDTH, SPLIT_SEED
 from tabflow.plans.workflow import Holdout, holdout, refit, run_workflow
-from tabflow.session import materialize, work_path
+from tabflow.session import materialize, output_path
 from tabflow.sources.csv import read_csv
 from tabflow.sources.manifests import KIND_RECORD, classify_lines
 from tabflow.sources.tables import labelled_passengers, manifest_lines
@@ -99,7 +99,7 @@ def model_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile, build features, evaluate a holdout forest, refit, score and
     write the prediction file; returns the file read back."""
-    out_dir = work_path(spark, "survival_workflow")
+    out_dir = output_path(spark, "survival_workflow", data_dir)
     result = run_workflow(
         Q.labelled_features(spark, data_dir, keep_id=True),
         Q.unlabelled_features(spark, data_dir),

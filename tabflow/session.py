@@ -8,6 +8,7 @@ setting gets a private temporary folder, so tests and one-machine runs work.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -51,6 +52,17 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     return "/".join(segments)
 
 
+def output_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The fixed output folder of ``job`` for the data in ``data_dir``.
+
+    Running the job again over the same data writes to the same place, so
+    its output replaces the earlier one; other data directories get their
+    own folders.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, job, tag, unique=False)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
 

@@ -56,3 +56,14 @@ def test_round_trip_keeps_quotes_spaces_and_nan(spark, scratch_dir):
     assert back[2].Name == "Ünal, Mr. O'Neil-Smith  " and back[2].Sex == " male" and math.isnan(back[2].Fare)
     assert back[2].Cabin is None and back[2].Embarked is None  # '' comes back as NULL
     assert back[3].Name == "x" * 5000 and back[3].Pclass is None and back[3].Age == 0.42
+
+
+def test_prediction_file_job_replaces_its_earlier_output(spark, data_dir_root):
+    from tabflow.plans import passengers
+    from tabflow.sources.tables import unlabelled_passengers
+
+    data = f"{data_dir_root}/sf0.001"
+    first = passengers.write_predictions_csv(spark, data).count()
+    second = passengers.write_predictions_csv(spark, data)
+    assert first == second.count() == unlabelled_passengers(spark, data).count()
+    assert second.inputFiles() and all("rule_predictions" in f for f in second.inputFiles())
