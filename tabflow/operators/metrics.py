@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.operators.prefix import exclusive_prefix_sums
+from tabflow.session import materialize
 
 
 def confusion_matrix(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
@@ -102,6 +103,10 @@ def roc_auc(scored: DataFrame, label: str, score: str, num_bins: int = 0, name:
         .groupBy("__s")
         .agg(F.count_if(F.col("__l") == 1).alias("pos"), F.count_if(F.col("__l") == 0).alias("neg"))
     )
+    # One row per distinct score, read by several actions below (counts, the
+    # bucket-edge sketch, the final sum): checkpoint it so the scored table is
+    # scanned once.
+    by_score = materialize(by_score)
     if num_bins and num_bins > 0:
         distinct = by_score.count()
         grouping = distinct // num_bins
