@@ -3,6 +3,8 @@ end-to-end workflow and the profiling report that precedes it."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,12 @@ from tabflow.operators.model import score
 from tabflow.plans import passengers as Q
 from tabflow.plans.fitted import memo
 from tabflow.plans.presets import AGE_BAND_WIDTH, SPLIT_SEED
-from tabflow.plans.workflow import Holdout, holdout, refit, run_workflow
+from tabflow.operators.impute import fit_imputation
+from tabflow.plans.workflow import Holdout, evaluate_on, holdout, keyed_sides, refit, run_workflow
 from tabflow.session import materialize, output_path
 from tabflow.sources.csv import read_csv
 from tabflow.sources.manifests import KIND_RECORD, classify_lines
-from tabflow.sources.tables import labelled_passengers, manifest_lines
+from tabflow.sources.tables import LABELLED_PASSENGERS, labelled_passengers, manifest_lines
 
 SPEC = Q.SPEC
 MODEL_SPEC = Q.MODEL_SPEC
@@ -91,6 +94,56 @@ def score_landed_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(full_model(spark, data_dir), features, MODEL_SPEC, keep=["file_name", "line_no", SPEC.id_col])
 
 
+def landed_labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed records of landed files whose header has the label, with
+    a 0/1 label, in the labelled table's columns."""
+    classified = classify_lines(manifest_lines(spark, data_dir))
+    return classified.filter(
+        (F.col("kind") == KIND_RECORD) & F.col("labelled_file") & F.col(SPEC.label).isin(0, 1)
+    ).select(*LABELLED_PASSENGERS.fieldNames())
+
+
+def retrain_with_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout metrics of the forest trained on the labelled table alone and
+    on the labelled table plus the labelled records of landed manifests.
+
+    Both are scored on the same rows: the validation side of the keyed split
+    of the labelled table. Each training set learns its own imputation
+    statistics (the first from the labelled table, as the holdout job does,
+    the second from the labelled table and the landed records), and the two
+    fits run together. One row per training set.
+    """
+    labelled = labelled_passengers(spark, data_dir)
+    landed = landed_labelled_records(spark, data_dir)
+    combined = labelled.unionByName(landed)
+
+    def run(name: str, table: DataFrame, imputation) -> DataFrame:
+        features = engineer_features(table, imputation, SPEC, keep_id=True)
+        train, _ = keyed_sides(features, MODEL_SPEC, SPEC.id_col, seed=SPLIT_SEED)
+        own_labelled = engineer_features(labelled, imputation, SPEC, keep_id=True)
+        _, validation = keyed_sides(own_labelled, MODEL_SPEC, SPEC.id_col, seed=SPLIT_SEED)
+        held = evaluate_on(train, validation, MODEL_SPEC, SPEC.id_col)
+        rows = train.count()
+        metrics = held.metrics(SPEC.label).collect()[0]
+        held.scored.unpersist()
+        return name, rows, metrics
+
+    jobs = [
+        ("labelled", labelled, lambda: Q.fitted_imputation(spark, data_dir)),
+        ("labelled_plus_landed", combined, lambda: fit_imputation(
+            combined, keys=SPEC.group_keys, group_col=SPEC.age, median_col=SPEC.fare, mode_col=SPEC.port)),
+    ]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        results = list(pool.map(lambda j: run(j[0], j[1], j[2]()), jobs))
+    schema = T.StructType([
+        T.StructField("training_set", T.StringType()), T.StructField("training_rows", T.LongType()),
+        *[T.StructField(m, T.DoubleType()) for m in ("accuracy", "precision", "recall", "f1", "auc")],
+    ])
+    return spark.createDataFrame(
+        [(name, rows, m.accuracy, m.precision, m.recall, m.f1, m.auc) for name, rows, m in results], schema
+    )
+
+
 def model_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted positives, negatives and total among the scored unlabelled passengers."""
     return M.prediction_counts(score_unlabelled(spark, data_dir))

@@ -56,20 +56,32 @@ def scorable(features: DataFrame, spec: ModelSpec) -> DataFrame:
     return features.filter(cond)
 
 
-def holdout(features: DataFrame, spec: ModelSpec, key: str, seed: int = 42, train_fraction: float = 0.8) -> Holdout:
-    """Fit on the training side of a keyed split, score the validation side.
+def keyed_sides(features: DataFrame, spec: ModelSpec, key: str, seed: int = 42,
+                train_fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """(training, validation) rows of a keyed split, scorable rows only."""
+    usable = scorable(features, spec).withColumn("__side", key_hash_side(key, seed, train_fraction))
+    train = usable.filter(F.col("__side") == "train").drop("__side")
+    validation = usable.filter(F.col("__side") == "validation").drop("__side")
+    return train, validation
+
+
+def evaluate_on(train: DataFrame, validation: DataFrame, spec: ModelSpec, key: str) -> Holdout:
+    """Validate and fit on ``train``, score ``validation``.
 
     The validation scores are persisted: the metrics and the confusion
     matrix read them without scoring twice.
     """
-    usable = scorable(features, spec).withColumn("__side", key_hash_side(key, seed, train_fraction))
-    train = usable.filter(F.col("__side") == "train").drop("__side")
-    validation = usable.filter(F.col("__side") == "validation").drop("__side")
     model = fit_model(train, spec, validate=True)
     scored = score(model, validation, spec, keep=[key, spec.label]).persist()
     return Holdout(model=model, scored=scored)
 
 
+def holdout(features: DataFrame, spec: ModelSpec, key: str, seed: int = 42, train_fraction: float = 0.8) -> Holdout:
+    """Fit on the training side of a keyed split, score the validation side."""
+    train, validation = keyed_sides(features, spec, key, seed, train_fraction)
+    return evaluate_on(train, validation, spec, key)
+
+
 def refit(features: DataFrame, spec: ModelSpec) -> PipelineModel:
     """Validate, then fit on every labelled row."""
     return fit_model(features, spec, validate=True)

@@ -122,3 +122,14 @@ def test_landed_score_records_are_scored_once(spark, sf001):
     rows = scored.collect()
     assert len(rows) == expected == len({(r.file_name, r.line_no) for r in rows})
     assert all(r.prediction in (0.0, 1.0) and 0.0 <= r.p_survived <= 1.0 for r in rows)
+
+
+def test_retraining_comparison_scores_both_sets_on_the_same_rows(spark, sf001):
+    rows = {r.training_set: r for r in S.retrain_with_landed_records(spark, sf001).collect()}
+    alone = S.holdout_evaluation(spark, sf001).first()
+    for field in ("accuracy", "precision", "recall", "f1", "auc"):
+        assert rows["labelled"][field] == pytest.approx(alone[field])
+    landed = S.landed_labelled_records(spark, sf001)
+    assert landed.filter(~F.col("Survived").isin(0, 1) | F.col("Survived").isNull()).count() == 0
+    assert rows["labelled_plus_landed"].training_rows > rows["labelled"].training_rows
+    assert rows["labelled_plus_landed"].accuracy >= 0.70
