@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.columns import bucketize, extract_token, prefix_category, recode
 from tabflow.operators import metrics as M
 from tabflow.operators import profile as P
-from tabflow.operators.features import engineer_features, family_size
+from tabflow.operators.features import engineer_features, family_size, title
 from tabflow.operators.impute import Imputation, fit_imputation
 from tabflow.operators.model import (
     ModelSpec,
@@ -367,6 +367,16 @@ def survival_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def survival_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, positives, rate and percentage per folded honorific (NULL when
+    the name is missing, '' when it holds no honorific), sorted by title."""
+    return P.rate_by(
+        labelled_passengers(spark, data_dir), {"Title": title(F.col(SPEC.name))}, SPEC.label,
+        measures=["Total", "Positives", "Rate", "Pct"],
+        names={"Positives": "Survived", "Pct": "Survival_Pct"},
+    )
+
+
 def age_band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean fare and outcome rate per ten-year age band of passengers with a known age."""
     return P.band_profile(labelled_passengers(spark, data_dir), SPEC.age, AGE_BAND_WIDTH, SPEC.label, SPEC.fare)

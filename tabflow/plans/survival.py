@@ -70,6 +70,12 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_run(spark, data_dir).metrics(SPEC.label)
 
 
+def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation rows of the holdout with their label, class-1
+    probability and prediction, for calibration and threshold checks."""
+    return holdout_run(spark, data_dir).scored.select(SPEC.id_col, SPEC.label, "p_survived", "prediction")
+
+
 def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (label, prediction) on the validation side of the holdout."""
     return holdout_run(spark, data_dir).confusion(SPEC.label)

@@ -133,3 +133,12 @@ def test_retraining_comparison_scores_both_sets_on_the_same_rows(spark, sf001):
     assert landed.filter(~F.col("Survived").isin(0, 1) | F.col("Survived").isNull()).count() == 0
     assert rows["labelled_plus_landed"].training_rows > rows["labelled"].training_rows
     assert rows["labelled_plus_landed"].accuracy >= 0.70
+
+
+def test_holdout_predictions_agree_with_the_metrics(spark, sf001):
+    rows = S.holdout_predictions(spark, sf001).collect()
+    confusion = S.holdout_confusion_matrix(spark, sf001).collect()
+    assert len(rows) == sum(r["count"] for r in confusion)
+    accuracy = sum(1 for r in rows if r.Survived == r.prediction) / len(rows)
+    assert accuracy == pytest.approx(S.holdout_evaluation(spark, sf001).first().accuracy)
+    assert all(r.prediction == (1.0 if r.p_survived > 0.5 else 0.0) for r in rows)
