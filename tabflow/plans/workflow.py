@@ -30,23 +30,22 @@ class Holdout:
     scored: DataFrame  # validation rows: label, p_survived, prediction
 
     def metrics(self, label: str) -> DataFrame:
-        """accuracy, precision, recall, f1 (class-weighted) and exact auc."""
+        """accuracy, precision, recall, f1 (class-weighted) and exact auc.
+
+        The ROC area is a single number computed first and attached as a
+        literal, so the one-row result needs no join.
+        """
         counts = M.metrics_from_counts(
             M.confusion_counts(self.scored, label),
             names={"precision": "precision", "recall": "recall", "f1": "f1"},
         )
-        auc = M.roc_auc(self.scored, label, "p_survived", num_bins=0)
-        return _one_row_zip(counts, auc)
+        auc = M.roc_auc(self.scored, label, "p_survived", num_bins=0).first()["auc"]
+        return counts.withColumn("auc", F.lit(auc).cast("double"))
 
     def confusion(self, label: str) -> DataFrame:
         return M.confusion_matrix(self.scored, label)
 
 
-def _one_row_zip(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Side by side columns of two one-row tables, joined on a constant key."""
-    return a.withColumn("__k", F.lit(1)).join(b.withColumn("__k", F.lit(1)), "__k").drop("__k")
-
-
 def scorable(features: DataFrame, spec: ModelSpec) -> DataFrame:
     """Rows whose numeric features are all present and not NaN."""
     cond = F.lit(True)
