@@ -142,3 +142,17 @@ def test_holdout_predictions_agree_with_the_metrics(spark, sf001):
     accuracy = sum(1 for r in rows if r.Survived == r.prediction) / len(rows)
     assert accuracy == pytest.approx(S.holdout_evaluation(spark, sf001).first().accuracy)
     assert all(r.prediction == (1.0 if r.p_survived > 0.5 else 0.0) for r in rows)
+
+
+def test_document_workflow_on_a_second_schema(spark, data_dir_root):
+    from tabflow.plans import documents as D
+
+    data = f"{data_dir_root}/sf0.001"
+    out = D.doc_quality_workflow(spark, data)
+    view = D.doc_quality_view(spark, data)
+    expected = view.filter(F.col("quality").isNull() & F.col("n_chars").isNotNull() & F.col("n_spaces").isNotNull())
+    rows = out.collect()
+    assert len(rows) == expected.count()
+    assert {r.quality for r in rows} <= {0, 1}
+    assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in expected.select("doc_id").collect())
+    assert out.columns == ["doc_id", "quality"]
