@@ -16,7 +16,7 @@ from tabflow.functions.columns import bucketize, extract_token, prefix_category,
 from tabflow.operators import metrics as M
 from tabflow.operators import profile as P
 from tabflow.operators.features import engineer_features, family_size, title
-from tabflow.operators.impute import Imputation, fit_imputation
+from tabflow.operators.impute import Imputation, fit_imputation, load_imputation
 from tabflow.operators.model import (
     ModelSpec,
     assembler,
@@ -109,6 +109,16 @@ def imputation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def saved_imputation(spark: SparkSession, data_dir: str) -> Imputation:
+    """The learned statistics as scoring and streaming jobs reuse them: the
+    statistics table written by ``imputation_statistics``, read back."""
+    imputation_statistics(spark, data_dir).count()
+    return load_imputation(
+        spark, output_path(spark, "imputation_statistics", data_dir),
+        keys=SPEC.group_keys, group_col=SPEC.age, median_col=SPEC.fare, mode_col=SPEC.port,
+    )
+
+
 # ---------------------------------------------------------------- imputation
 
 def impute_age_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,3 +162,22 @@ def test_head_rows_order_is_total(spark):
 def test_top_groups_breaks_ties_on_key_with_null_first(spark):
     df = spark.createDataFrame([(None, 50.0), (1, 50.0), (2, 40.0)], "k int, p double")
     assert P.top_groups(df, "p", ["k"]).first().k is None
+
+
+def test_saved_statistics_load_back_and_fill_the_same_way(spark, scratch_dir):
+    from tabflow.operators.impute import load_imputation
+
+    ref = spark.createDataFrame([
+        (1, "f", 30.0, 10.0, "S"), (1, "f", 40.0, 20.0, "C"), (3, "m", 20.0, 30.0, "S"), (None, "m", 50.0, None, ""),
+    ], "Pclass int, Sex string, Age double, Fare double, Embarked string")
+    fitted = fit_imputation(ref, ["Pclass", "Sex"], "Age", "Fare", "Embarked", exact=True)
+    path = f"{scratch_dir}/stats"
+    fitted.save(path)
+    loaded = load_imputation(spark, path, ["Pclass", "Sex"], "Age", "Fare", "Embarked")
+    assert (loaded.median_value, loaded.mode_value, loaded.group_rows) == (fitted.median_value, fitted.mode_value, 3)
+    target = spark.createDataFrame([(1, "f", None, None, None), (3, "m", None, 1.0, "Q"), (2, "m", None, None, "")],
+                                   "Pclass int, Sex string, Age double, Fare double, Embarked string")
+    assert sorted(map(tuple, loaded.transform(target).collect()), key=str) == sorted(
+        map(tuple, fitted.transform(target).collect()), key=str)
+    stats = {r.statistic for r in spark.read.parquet(path).collect()}
+    assert stats == {"median_age", "median_fare", "mode_embarked"}
