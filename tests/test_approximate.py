@@ -32,6 +32,8 @@ def data_dir(request, data_dir_root):
     path = f"{data_dir_root}/{request.param}"
     if not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_dir_root), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables next to TEST_DATA_DIR")
     return path
 
 
