@@ -156,3 +156,31 @@ def test_document_workflow_on_a_second_schema(spark, data_dir_root):
     assert {r.quality for r in rows} <= {0, 1}
     assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in expected.select("doc_id").collect())
     assert out.columns == ["doc_id", "quality"]
+
+
+def test_assembled_vectors_equal_a_brute_force_layout(spark, data_dir_root):
+    import math
+
+    data = f"{data_dir_root}/sf0.001"
+    index = {}
+    width = {}
+    for r in Q.string_index(spark, data).collect():
+        index[(r.column_name, r.value)] = r["index"]
+        width[r.column_name] = width.get(r.column_name, 0) + 1
+    offsets, total = {}, 0
+    for c in Q.MODEL_SPEC.categorical:
+        offsets[c] = total
+        total += width.get(c, 0)
+    expected = set()
+    for r in Q.engineer_features_exact(spark, data).filter("side = 'unlabelled'").collect():
+        nums = [r[c] for c in Q.MODEL_SPEC.numeric]
+        if any(v is None or (isinstance(v, float) and math.isnan(v)) for v in nums):
+            continue
+        for c in Q.MODEL_SPEC.categorical:
+            if (c, r[c]) in index:
+                expected.add((r.PassengerId, offsets[c] + index[(c, r[c])], 1.0))
+        for j, v in enumerate(nums):
+            if float(v) != 0.0:
+                expected.add((r.PassengerId, total + j, float(v)))
+    got = {tuple(r) for r in Q.assemble_features(spark, data).collect()}
+    assert got == expected
