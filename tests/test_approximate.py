@@ -102,3 +102,14 @@ def test_labelled_features_differ_from_exact_only_in_filled_values(spark, data_d
     exact = Q.labelled_features(spark, data_dir, exact=True).select(
         "PassengerId", *[F.col(c).alias(f"e_{c}") for c in ("Pclass", "Sex", "Embarked", "Title", "Deck", "FamilySize")])
     assert normalise(approx.collect()) == normalise(exact.collect())
+
+
+def test_statistics_table_holds_the_learned_statistics(spark, data_dir):
+    stats = Q.imputation_statistics(spark, data_dir).collect()
+    ages = {(r.Pclass, r.Sex): r.value for r in stats if r.statistic == "median_age"}
+    assert ages == {(r.Pclass, r.Sex): r.MedianAge for r in Q.median_age_by_class_sex(spark, data_dir).collect()}
+    fare = [r for r in stats if r.statistic == "median_fare"]
+    assert len(fare) == 1 and fare[0].value == Q.median_fare(spark, data_dir).first().MedianFare
+    port = [r for r in stats if r.statistic == "mode_embarked"]
+    assert len(port) == 1 and port[0].text == Q.embarked_mode(spark, data_dir).first().Embarked
+    assert all(r.text is None for r in stats if r.statistic != "mode_embarked")
