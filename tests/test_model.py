@@ -184,3 +184,40 @@ def test_assembled_vectors_equal_a_brute_force_layout(spark, data_dir_root):
                 expected.add((r.PassengerId, total + j, float(v)))
     got = {tuple(r) for r in Q.assemble_features(spark, data).collect()}
     assert got == expected
+
+
+def test_random_split_size_is_within_its_bound(spark, sf001):
+    import math
+
+    rows = Q.train_validation_split(spark, sf001).collect()
+    n = len(rows)
+    v = sum(1 for r in rows if r.split == "validation")
+    assert {r.split for r in rows} == {"train", "validation"}
+    assert abs(v - 0.2 * n) <= 4 * math.sqrt(0.16 * n)
+    assert n == Q.labelled_passengers(spark, sf001).count()
+
+
+def test_forest_summary_covers_every_vector_slot(spark, sf001):
+    rows = S.fit_forest_model(spark, sf001).collect()
+    width = len(S.full_model(spark, sf001).stages[-1].featureImportances)
+    assert [r.position for r in rows] == list(range(width))
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
+    assert all(r.trees == 100 for r in rows)
+    assert [r.feature for r in rows][-len(Q.MODEL_SPEC.numeric):] == list(Q.MODEL_SPEC.numeric)
+
+
+def test_workflow_writes_the_refitted_forest_predictions(spark, data_dir_root):
+    import glob
+
+    data = f"{data_dir_root}/sf0.001"
+    written = S.survival_workflow(spark, data)
+    expected = S.score_unlabelled(spark, data).select("PassengerId", F.col("prediction").cast("int").alias("Survived"))
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, expected.collect()))
+    parts = sorted(f for path in written.inputFiles() for f in glob.glob(path.replace("file:", "")))
+    ids = []
+    for part in parts:
+        with open(part, encoding="utf-8") as fh:
+            lines = fh.read().splitlines()
+        assert lines[0] == "PassengerId,Survived"
+        ids += [int(line.split(",")[0]) for line in lines[1:]]
+    assert ids == sorted(ids)
