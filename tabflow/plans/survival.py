@@ -15,6 +15,7 @@ from tabflow.operators import metrics as M
 from tabflow.operators import profile as P
 from tabflow.operators.features import engineer_features, family_size
 from tabflow.operators.model import score
+from tabflow.operators.split import key_hash_side
 from tabflow.plans import passengers as Q
 from tabflow.plans.fitted import memo
 from tabflow.plans.presets import AGE_BAND_WIDTH, SPLIT_SEED
@@ -29,12 +30,27 @@ SPEC = Q.SPEC
 MODEL_SPEC = Q.MODEL_SPEC
 
 
-def holdout_run(spark: SparkSession, data_dir: str) -> Holdout:
-    """The seeded 80/20 holdout fit, shared by the jobs that report on it."""
+def holdout_run(spark: SparkSession, data_dir: str, statistics_from: str = "all") -> Holdout:
+    """The seeded 80/20 holdout fit, shared by the jobs that report on it.
+
+    ``statistics_from="all"`` learns the imputation statistics from every
+    labelled row, as the feature tables do, so validation rows take part in
+    the medians and the mode; ``"train"`` learns them from the training side
+    only, so the validation side is never seen before scoring.
+    """
     def build() -> Holdout:
-        features = Q.labelled_features(spark, data_dir, keep_id=True)
+        if statistics_from == "all":
+            features = Q.labelled_features(spark, data_dir, keep_id=True)
+            return holdout(features, MODEL_SPEC, SPEC.id_col, seed=SPLIT_SEED)
+        if statistics_from != "train":
+            raise ValueError("statistics_from is 'all' or 'train'")
+        labelled = labelled_passengers(spark, data_dir)
+        train_rows = labelled.filter(key_hash_side(SPEC.id_col, SPLIT_SEED) == "train")
+        imputation = fit_imputation(train_rows, keys=SPEC.group_keys, group_col=SPEC.age,
+                                    median_col=SPEC.fare, mode_col=SPEC.port)
+        features = engineer_features(labelled, imputation, SPEC, keep_id=True)
         return holdout(features, MODEL_SPEC, SPEC.id_col, seed=SPLIT_SEED)
-    return memo(spark, data_dir, "holdout", build)
+    return memo(spark, data_dir, "holdout", build, statistics_from)
 
 
 def full_model(spark: SparkSession, data_dir: str) -> PipelineModel:

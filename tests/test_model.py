@@ -221,3 +221,17 @@ def test_workflow_writes_the_refitted_forest_predictions(spark, data_dir_root):
         assert lines[0] == "PassengerId,Survived"
         ids += [int(line.split(",")[0]) for line in lines[1:]]
     assert ids == sorted(ids)
+
+
+def test_holdout_can_learn_statistics_from_the_training_side_only(spark, data_dir_root):
+    from tabflow.operators.split import key_hash_side
+
+    data = f"{data_dir_root}/sf0.001"
+    held = S.holdout_run(spark, data, statistics_from="train")
+    metrics = held.metrics(Q.SPEC.label).first()
+    assert metrics.accuracy >= 0.70 and metrics.recall == pytest.approx(metrics.accuracy)
+    validation_ids = {r.PassengerId for r in held.scored.select("PassengerId").collect()}
+    sides = Q.labelled_passengers(spark, data).select("PassengerId", key_hash_side("PassengerId").alias("s")).collect()
+    assert validation_ids <= {r.PassengerId for r in sides if r.s == "validation"}
+    with pytest.raises(ValueError):
+        S.holdout_run(spark, data, statistics_from="scored")
