@@ -159,3 +159,21 @@ def test_scoring_stream_equals_batch_scores(spark, scratch_dir):
     assert normalise(scored_rows(spark, paths).collect()) == normalise(expected.collect())
     unscorable = reported_unscorable(spark, paths).count()
     assert unscorable == everything.filter(F.col("Pclass").isNull() | F.col("Age").isNull()).count()
+
+
+def test_raw_csv_lines_are_numbered_with_or_without_a_final_line_feed(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "csv2")
+    os.makedirs(landing)
+    # Made-up manifest files for the test.
+    files = {
+        "score_1_1.csv": SCORE_HEADER + "\n" + '9,3,"A, Mr. B",male,22,0,0,T1,7.25,,S\n' + '10,1,"C, Mrs. D",female,,1,0,T2,NaN,B5,C',
+        "score_1_2.csv": SCORE_HEADER + "\n" + '11,2,"E, Miss. F",female,5,0,1,T3,20,,S\n',
+    }
+    for name, text in files.items():
+        with open(os.path.join(landing, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    paths = IngestPaths.under(os.path.join(scratch_dir, "ingest2"))
+    start_ingest(csv_file_stream(spark, landing, max_files_per_trigger=1), paths).awaitTermination()
+    rows = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.PassengerId) for r in ingested_records(spark, paths).collect())
+    assert rows == [("score_1_1.csv", 2, 9), ("score_1_1.csv", 3, 10), ("score_1_2.csv", 2, 11)]
+    assert ingested_quarantine(spark, paths).count() == 0
