@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.columns import key_remainder
 from tabflow.llm.language import fit_language_model, identify_language
+from tabflow.llm.quality import judge_quality
 from tabflow.sources.tables import read_table
 
 
@@ -21,3 +22,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(remainder != 0))
     found = docs.select("doc_id", F.coalesce(remainder == 0, F.lit(False)).alias("held_out"), identify_language(docs, model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and the quality verdict of every document."""
+    return judge_quality(read_table(spark, data_dir, "documents"))
