@@ -1,0 +1,39 @@
+"""Connected components of a distributed set of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabflow.session import materialize
+
+
+def _attach_to_smallest(links: DataFrame) -> DataFrame:
+    """For each node ``a``, tie its neighbours ``b`` to the smallest of them
+    and itself. The smallest is found with a map-side minimum, so a node with
+    very many neighbours is never gathered in one place."""
+    smallest = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select("node", F.least("node", "least").alias("least"))
+    return links.join(smallest, F.col("a") == F.col("node")).select("a", "b", "least")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for every node of ``links`` (columns ``a``, ``b``).
+
+    The root is the smallest node that can be reached. Rounds alternate
+    between tying larger neighbours and tying smaller neighbours to the
+    smallest one, which takes a number of rounds logarithmic in the longest
+    path. Each round is checkpointed, so a lost executor never restarts the
+    whole loop. Repeated links and links to oneself change nothing.
+    """
+    links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())
+        before = state
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = _attach_to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        tied = _attach_to_smallest(larger)
+        moved = tied.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = materialize(tied.select("a", F.col("least").alias("b")).union(moved).distinct())

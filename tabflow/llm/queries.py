@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.columns import key_remainder
 from tabflow.llm.language import fit_language_model, identify_language
+from tabflow.llm.near_duplicates import near_duplicate_groups
 from tabflow.llm.quality import judge_quality
 from tabflow.sources.tables import read_table
 
@@ -27,3 +28,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and the quality verdict of every document."""
     return judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
