@@ -77,6 +77,17 @@ def _within(a: str, b: str, max_bits: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
 
 
+def _first_shared_entry(a: str, b: str, part: str, spans: list[tuple[int, int]]) -> Column:
+    """Whether ``part`` is the first index entry the two fingerprints share, so
+    that a pair is found once rather than once for each bit left out."""
+    differing = F.col(a).bitwiseXOR(F.col(b))
+    first = F.lit(False)
+    for start, width in reversed(spans):
+        bits = F.bit_count(differing.bitwiseAND(F.lit(_signed(((1 << width) - 1) << start))))
+        first = F.when(bits == 0, F.col(part) == start).when(bits == 1, F.col(part).between(start, start + width - 1)).otherwise(first)
+    return first
+
+
 def fingerprint_groups(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """``node`` and ``root`` for each distinct ``fp`` that is linked to another.
 
@@ -98,7 +109,8 @@ def fingerprint_groups(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     one_left_out = [mask & ~(1 << bit) for mask, (start, width) in zip(masks, spans) for bit in range(start, start + width)]
     left = indexed(grouped, one_left_out)
     right = left.select(F.col("fp").alias("fp2"), F.col("crowd").alias("crowd2"), F.col("part").alias("p2"), F.col("value").alias("v2"))
-    links = left.join(right, (F.col("part") == F.col("p2")) & (F.col("value") == F.col("v2")) & (F.col("crowd") < F.col("crowd2")) & _within("fp", "fp2", max_bits))
+    links = left.join(right, (F.col("part") == F.col("p2")) & (F.col("value") == F.col("v2")) & (F.col("crowd") < F.col("crowd2"))
+                      & _within("fp", "fp2", max_bits) & _first_shared_entry("fp", "fp2", "part", spans))
     between = materialize(connected_components(links.select(F.col("crowd").alias("a"), F.col("crowd2").alias("b"))))
 
     members = crowds.union(between.select("node", F.col("node").alias("root"))).distinct()
