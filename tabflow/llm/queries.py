@@ -6,11 +6,15 @@ with digests where the operator itself gives texts, token ids or files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.llm.byte_pairs import decode, encode, load_vocabulary, packed_ids
 from tabflow.llm.columns import key_remainder
 from tabflow.llm.language import fit_language_model, identify_language
+from tabflow.llm.mixing import plan_copies
 from tabflow.llm.near_duplicates import near_duplicate_groups
 from tabflow.llm.quality import judge_quality
 from tabflow.sources.tables import read_table
@@ -33,3 +37,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    planned = plan_copies(read_table(spark, data_dir, "documents"))
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` and defaults to the
+    environment variable ``TOKENIZER_DIR``.
+    """
+    vocabulary = load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", encode(spark, "text", vocabulary).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"), F.sha2(decode(spark, "ids", vocabulary), 256).alias("decoded_sha256"))
