@@ -34,6 +34,7 @@ class _Source:
     tilt: float = 0.0
     low: float = -math.inf
     high: float = math.inf
+    solved: bool = False
 
 
 def share_targets(sizes: dict[str | None, int], weights: Sequence[float], max_copies: int = MAX_COPIES) -> dict[str | None, float]:
@@ -75,18 +76,19 @@ def balance(sized: DataFrame, sources: dict[str | None, _Source], tolerance: flo
     number ``n`` of documents of that size, so copies cost nothing."""
     for s in sources.values():
         if s.target >= MAX_COPIES * s.size:
-            s.tilt = math.inf
+            s.tilt, s.solved = math.inf, True
     for _ in range(max_steps):
-        unsolved = {k: s for k, s in sources.items() if math.isfinite(s.tilt)}
+        unsolved = {k: s for k, s in sources.items() if not s.solved}
         if not unsolved:
             return
         rated = _with_sources(sized, unsolved).withColumn("r", _rate(F.col("tilt"), F.col("size")))
         words = F.col("n") * F.col("size") * F.col("r")
         sums = rated.groupBy("source").agg(F.sum(words), F.sum(words * F.col("size") * (1 - F.col("r") / MAX_COPIES))).collect()
-        worst = 0.0
         for name, taken, slope in sums:
             s = sources[name]
-            worst = max(worst, abs(taken - s.target) / max(1.0, s.target))
+            if abs(taken - s.target) <= tolerance * max(1.0, s.target):
+                s.solved = True
+                continue
             if taken < s.target:
                 s.low = s.tilt
             else:
@@ -98,8 +100,6 @@ def balance(sized: DataFrame, sources: dict[str | None, _Source], tolerance: flo
                 else:
                     step = 2 * s.tilt or math.copysign(1e-4, s.target - taken)
             s.tilt = step
-        if worst <= tolerance:
-            return
 
 
 def _round_source(rated: pd.DataFrame) -> pd.DataFrame:
