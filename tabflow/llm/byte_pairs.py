@@ -23,7 +23,11 @@ from pyspark.sql import functions as F
 
 #: Contractions, letters, digits, other signs (each with a space before it), white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-NO_MERGE = np.int64(1 << 40)
+NO_MERGE = (1 << 31) - 1
+#: Characters of text whose words are encoded together.
+BLOCK_CHARACTERS = 1 << 22
+#: Positions looked up at a time when a replay starts.
+BLOCK_POSITIONS = 1 << 19
 
 
 class MergeTable:
@@ -39,16 +43,16 @@ class MergeTable:
                 if left is not None and right is not None:
                     pairs[left * self.width + right] = rank
         self.pairs = np.array(sorted(pairs), dtype=np.int64)
-        self.ranks = np.array([pairs[p] for p in self.pairs.tolist()], dtype=np.int64)
-        self.byte_ids = np.array([tokens[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.ranks = np.array([pairs[p] for p in self.pairs.tolist()], dtype=np.int32)
+        self.byte_ids = np.array([tokens[bytes([b])] for b in range(256)], dtype=np.int32)
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id (and rank) that each pair merges to, or ``NO_MERGE``."""
         if not len(self.pairs):
-            return np.full(len(left), NO_MERGE)
-        wanted = left * self.width + right
+            return np.full(len(left), NO_MERGE, dtype=np.int32)
+        wanted = left.astype(np.int64) * self.width + right
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == wanted, self.ranks[at], NO_MERGE)
+        return np.where(self.pairs[at] == wanted, self.ranks[at], np.int32(NO_MERGE))
 
 
 def encode_word(word: bytes, tokens: dict[bytes, int]) -> list[int]:
@@ -81,10 +85,10 @@ def replay_merges(words: Sequence[bytes], table: MergeTable) -> tuple[np.ndarray
     symbols = table.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
     size = len(symbols)
     # Position ``size`` stands for "no neighbour".
-    following, before = np.arange(1, size + 2), np.arange(-1, size)
+    following, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
     following[ends - 1], before[ends - sizes] = size, size
     alive = np.ones(size, dtype=bool)
-    rank_at = np.full(size + 1, NO_MERGE)
+    rank_at = np.full(size + 1, NO_MERGE, dtype=np.int32)
     places: dict[int, list[np.ndarray]] = {}
     ranks: list[int] = []
     uneven: list[np.ndarray] = []
@@ -97,7 +101,7 @@ def replay_merges(words: Sequence[bytes], table: MergeTable) -> tuple[np.ndarray
         apply = merges < NO_MERGE
         at, merges = at[apply], merges[apply]
         if not len(at):
-            return int(NO_MERGE)
+            return NO_MERGE
         order = np.argsort(merges, kind="stable")
         at, merges = at[order], merges[order]
         cuts = [0, *(np.flatnonzero(merges[1:] != merges[:-1]) + 1).tolist(), len(at)]
@@ -109,7 +113,8 @@ def replay_merges(words: Sequence[bytes], table: MergeTable) -> tuple[np.ndarray
             places[rank].append(at[a:b])
         return int(merges[0])
 
-    index(np.arange(size))
+    for at in range(0, size, BLOCK_POSITIONS):
+        index(np.arange(at, min(at + BLOCK_POSITIONS, size), dtype=np.int32))
     while ranks:
         rank = heapq.heappop(ranks)
         found = places.pop(rank)
@@ -134,7 +139,7 @@ def replay_merges(words: Sequence[bytes], table: MergeTable) -> tuple[np.ndarray
     ids = symbols[alive]
     if uneven:
         for w in np.unique(np.searchsorted(ends, np.concatenate(uneven), side="right"))[::-1].tolist():
-            own = np.array(encode_word(words[w], table.tokens), dtype=np.int64)
+            own = np.array(encode_word(words[w], table.tokens), dtype=np.int32)
             if not np.array_equal(own, ids[starts[w]:starts[w + 1]]):
                 ids = np.concatenate((ids[:starts[w]], own, ids[starts[w + 1]:]))
                 starts[w + 1:] += len(own) - (starts[w + 1] - starts[w])
@@ -145,11 +150,11 @@ def encode_texts(texts: Sequence[str], table: MergeTable, pattern: regex.Pattern
     """Each text's ids. Distinct words are kept, the texts' words are not."""
     vocabulary: defaultdict[str, int] = defaultdict(count().__next__)
     number = vocabulary.__getitem__
-    spelled = [np.fromiter(map(number, pattern.findall(t)), dtype=np.int64) for t in texts]
+    spelled = [np.fromiter(map(number, pattern.findall(t)), dtype=np.int32) for t in texts]
     if not vocabulary:
         return [np.empty(0, dtype=np.int32) for _ in texts]
     ids, starts = replay_merges([w.encode("utf-8", "replace") for w in vocabulary], table)
-    ids, sizes = ids.astype(np.int32), np.diff(starts)
+    sizes = np.diff(starts)
     encoded = []
     for words in spelled:
         lengths = sizes[words]
@@ -164,41 +169,44 @@ def load_vocabulary(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
+def _blocks(texts: Sequence[str]) -> Iterator[Sequence[str]]:
+    """The texts in order, about ``BLOCK_CHARACTERS`` at a time."""
+    ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))) // BLOCK_CHARACTERS
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+    yield from (texts[a:b] for a, b in zip(cuts, cuts[1:]))
+
+
 def encode(spark: SparkSession, text: str | Column, vocabulary: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of each whole text; NULL and empty texts have none.
+    """Token ids of each whole text, packed as little-endian unsigned 32-bit
+    numbers; NULL and empty texts have none.
 
     ``vocabulary`` is sent to each executor once. Strings that look like
     special tokens are ordinary text.
     """
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table, pattern = MergeTable(shared.value), regex.compile(split_pattern)
         for batch in batches:
-            yield pd.Series(encode_texts(batch.tolist(), table, pattern), index=batch.index, dtype=object)
+            yield pd.Series([ids.astype("<u4").tobytes() for block in _blocks(batch.tolist()) for ids in encode_texts(block, table, pattern)], dtype=object)
 
     return encoded.asNondeterministic()(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
 
-def decode(spark: SparkSession, ids: str | Column, vocabulary: dict[bytes, int]) -> Column:
-    """The bytes that token ids stand for; an unknown id fails the query."""
+def token_count(packed: str | Column) -> Column:
+    """How many token ids a packed column holds."""
+    return (F.octet_length(packed) / 4).cast("long")
+
+
+def decode(spark: SparkSession, packed: str | Column, vocabulary: dict[bytes, int]) -> Column:
+    """The bytes that packed token ids stand for; an unknown id fails the query."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         spell = {i: token for token, i in shared.value.items()}.__getitem__
         for batch in batches:
-            yield pd.Series([b"".join(map(spell, x.tolist())) for x in batch], index=batch.index, dtype=object)
-
-    return decoded.asNondeterministic()(ids)
-
-
-def packed_ids(ids: str | Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit numbers."""
-
-    @F.pandas_udf("binary")
-    def packed(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: x.astype("<u4").tobytes())
+            yield pd.Series([b"".join(map(spell, np.frombuffer(x, dtype="<u4").tolist())) for x in batch], dtype=object)
 
-    return packed(ids)
+    return decoded.asNondeterministic()(packed)
