@@ -11,11 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm.byte_pairs import decode, encode, load_vocabulary, packed_ids
+from tabflow.llm.byte_pairs import decode, encode, load_vocabulary, token_count
 from tabflow.llm.columns import key_remainder
 from tabflow.llm.language import fit_language_model, identify_language
 from tabflow.llm.mixing import plan_copies
 from tabflow.llm.near_duplicates import near_duplicate_groups
+from tabflow.llm.ngram_model import fit_ngram_model, score_texts
 from tabflow.llm.quality import judge_quality
 from tabflow.sources.tables import read_table
 
@@ -54,5 +55,15 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     vocabulary = load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoded = read_table(spark, data_dir, "documents").select("doc_id", encode(spark, "text", vocabulary).alias("ids"))
     return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"), F.sha2(decode(spark, "ids", vocabulary), 256).alias("decoded_sha256"))
+        "doc_id", token_count("ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode(spark, "ids", vocabulary), 256).alias("decoded_sha256"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a bigram model of four fifths
+    of them, and under single-word counts."""
+    docs = read_table(spark, data_dir, "documents")
+    remainder = key_remainder("doc_id", 5)
+    model = fit_ngram_model(docs.where(remainder != 1))
+    scored = docs.select("doc_id", F.coalesce(remainder == 1, F.lit(False)).alias("held_out"), score_texts(model).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
