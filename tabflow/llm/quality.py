@@ -186,6 +186,15 @@ def word_distance(measures: str, reference: dict[str, float]) -> Column:
         f["d"] + (everyday - f["q"]) + _divergence(F.greatest(1 - f["p"], F.lit(0.0)), F.lit(max(0.0, 1 - everyday)))))))
 
 
+def _verdict(references: dict, max_class_distance: float, max_word_distance: float, short_text_slack: float, min_words: int) -> tuple[Column, Column]:
+    """Whether the base rules fail a measured text, and its divergence: the
+    nearest reference's distances in parts of what is allowed."""
+    slack = short_text_slack / F.sqrt(F.greatest(F.col("m.n_words"), F.lit(1)))
+    near = [F.greatest(class_distance("m", classes) / (max_class_distance + slack), word_distance("m", words) / (max_word_distance + slack))
+            for classes, words in references.values()]
+    return too_short_or_repetitive("m", min_words), F.array_min(F.array(*near)) if near else F.lit(0.0)
+
+
 def judge_quality(
     docs: DataFrame,
     text: str = "text",
@@ -201,21 +210,23 @@ def judge_quality(
     ``base_failed`` marks texts under ``min_words`` words or with over half
     of their words in repeated windows; ``kept`` also asks for a reference
     language within both distances, each bound widened by
-    ``short_text_slack`` over the root of the number of words. Texts of any language are compared with
-    all references, so a wrong or NULL language costs nothing. Without a
-    single reference (no table rows, or none with a language) only the base
-    rules judge. NULL and empty texts fail. Rows are never merged: repeated
-    rows come back as often as they came.
+    ``short_text_slack`` over the root of the number of words. Texts of any
+    language are compared with all references, so a wrong or NULL language
+    costs nothing. Without a single reference (no table rows, or none with a
+    language) only the base rules judge. NULL and empty texts fail. Rows are
+    never merged: repeated rows come back as often as they came.
     """
     # Counts are small beside the texts; both the references and the verdicts
     # read them, so the texts are scanned once.
     measured = materialize(docs.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)], F.col(lang).alias("lang"), text_measures(text).alias("m")))
-    references = language_references(measured, "m", "lang")
-    slack = short_text_slack / F.sqrt(F.greatest(F.col("m.n_words"), F.lit(1)))
-    near = [F.greatest(class_distance("m", classes) / (max_class_distance + slack), word_distance("m", words) / (max_word_distance + slack))
-            for classes, words in references.values()]
-    nearest = F.array_min(F.array(*near)) if near else F.lit(0.0)
-    failed = (F.col("m.n_words") < min_words) | too_short_or_repetitive("m", min_words)
+    failed, divergence = _verdict(language_references(measured, "m", "lang"), max_class_distance, max_word_distance, short_text_slack, min_words)
     counts = [F.col(f"m.{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    judged = measured.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)], *counts, failed.alias("base_failed"), nearest.alias("divergence"))
+    judged = measured.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)], *counts, failed.alias("base_failed"), divergence.alias("divergence"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("divergence") <= 1))
+
+
+def judge_quality_of_rows(docs: DataFrame, **rules) -> DataFrame:
+    """``docs`` with all columns and the columns of ``judge_quality``: for
+    filters that go on with the texts. Takes the same settings; the texts are
+    written once with their counts instead of being joined to them."""
+    return judge_quality(docs, keep=docs.columns, **rules)

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from tabflow.llm.byte_pairs import decode, encode, load_vocabulary, token_count
 from tabflow.llm.columns import key_remainder
 from tabflow.llm.language import fit_language_model, identify_language
+from tabflow.llm.licences import find_licences
 from tabflow.llm.mixing import plan_copies
 from tabflow.llm.near_duplicates import near_duplicate_groups
+from tabflow.llm.neighbours import nearest_neighbours
 from tabflow.llm.ngram_model import fit_ngram_model, score_texts
 from tabflow.llm.quality import judge_quality
-from tabflow.sources.tables import read_table
+from tabflow.llm.toxicity import fit_toxicity_model, toxic_passages
+from tabflow.operators.joins import lookup_join
+from tabflow.session import materialize
+from tabflow.sources.tables import read_table, table_path
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +72,26 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_ngram_model(docs.where(remainder != 1))
     scored = docs.select("doc_id", F.coalesce(remainder == 1, F.lit(False)).alias("held_out"), score_texts(model).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from three quarters of the
+    labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    remainder = key_remainder("doc_id", 4)
+    labels = materialize(read_table(spark, data_dir, "labels").where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    model = fit_toxicity_model(lookup_join(docs.where(remainder != 2).select("doc_id", "text"), labels, ["doc_id"], "inner"))
+    scored = docs.select("doc_id", F.coalesce(remainder == 2, F.lit(False)).alias("held_out"), toxic_passages(docs, model).alias("t"))
+    return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.3).cast("int").alias("predicted"), "t.passages")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document, and the one found most clearly."""
+    found = read_table(spark, data_dir, "documents").select("doc_id", find_licences().alias("licences"))
+    return found.select("doc_id", F.get("licences", F.lit(0))["licence"].alias("licence"), F.get("licences", F.lit(0))["dice"].alias("dice"), "licences")
