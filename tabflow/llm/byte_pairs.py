@@ -26,6 +26,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 NO_MERGE = (1 << 31) - 1
 #: Characters of text whose words are encoded together.
 BLOCK_CHARACTERS = 1 << 22
+#: Texts decoded at a time.
+BLOCK_ROWS = 512
 #: Positions looked up at a time when a replay starts.
 BLOCK_POSITIONS = 1 << 19
 
@@ -173,7 +175,7 @@ def _blocks(texts: Sequence[str]) -> Iterator[Sequence[str]]:
     """The texts in order, about ``BLOCK_CHARACTERS`` at a time."""
     ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))) // BLOCK_CHARACTERS
     cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
-    yield from (texts[a:b] for a, b in zip(cuts, cuts[1:]))
+    yield from (texts[a:b] for a, b in zip(cuts, cuts[1:]) if a < b)
 
 
 def encode(spark: SparkSession, text: str | Column, vocabulary: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> Column:
@@ -189,7 +191,9 @@ def encode(spark: SparkSession, text: str | Column, vocabulary: dict[bytes, int]
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table, pattern = MergeTable(shared.value), regex.compile(split_pattern)
         for batch in batches:
-            yield pd.Series([ids.astype("<u4").tobytes() for block in _blocks(batch.tolist()) for ids in encode_texts(block, table, pattern)], dtype=object)
+            # Series of any length may come back, as long as they add up.
+            for block in _blocks(batch.tolist()):
+                yield pd.Series([ids.astype("<u4").tobytes() for ids in encode_texts(block, table, pattern)], dtype=object)
 
     return encoded.asNondeterministic()(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
@@ -207,6 +211,7 @@ def decode(spark: SparkSession, packed: str | Column, vocabulary: dict[bytes, in
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         spell = {i: token for token, i in shared.value.items()}.__getitem__
         for batch in batches:
-            yield pd.Series([b"".join(map(spell, np.frombuffer(x, dtype="<u4").tolist())) for x in batch], dtype=object)
+            for at in range(0, len(batch), BLOCK_ROWS):
+                yield pd.Series([b"".join(map(spell, np.frombuffer(x, dtype="<u4").tolist())) for x in batch.iloc[at:at + BLOCK_ROWS]], dtype=object)
 
     return decoded.asNondeterministic()(packed)
