@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_MERGE = (1 << 31) - 1
 #: Characters of text whose words are encoded together.
-BLOCK_CHARACTERS = 1 << 22
+BLOCK_CHARACTERS = 1 << 21
 #: Texts decoded at a time.
 BLOCK_ROWS = 512
 #: Positions looked up at a time when a replay starts.
