@@ -10,7 +10,6 @@ from tabflow.functions.columns import (
     nan_to_null,
     pct,
     prefix_category,
-    rate_pct,
     recode,
     row_sum,
 )
@@ -25,7 +24,6 @@ __all__ = [
     "nan_to_null",
     "pct",
     "prefix_category",
-    "rate_pct",
     "recode",
     "row_sum",
 ]

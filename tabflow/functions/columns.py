@@ -105,11 +105,6 @@ def indicator(predicate: Column) -> Column:
 
 
 def pct(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """``numerator / denominator * 100`` rounded half up; NULL when the
-    denominator is 0 or NULL."""
-    return F.round(F.try_divide(numerator.cast("double"), denominator) * F.lit(100.0), places)
-
-
-def rate_pct(rate: Column, places: int = 2) -> Column:
-    """A rate in [0, 1] as a percentage rounded half up."""
-    return F.round(rate * F.lit(100.0), places)
+    """``100 * numerator / denominator`` rounded half up; NULL when the
+    denominator is 0 or NULL. Multiplying first keeps exact halves exact."""
+    return F.round(F.try_divide(numerator.cast("double") * F.lit(100.0), denominator), places)

@@ -73,6 +73,9 @@ def assembler(spec: ModelSpec, on_invalid: str = "skip") -> VectorAssembler:
     return VectorAssembler(inputCols=spec.vec_cols + list(spec.numeric), outputCol="features", handleInvalid=on_invalid)
 
 
+#: Partitions of a training input; raise it with the data, knowing that the
+#: fitted forest depends on it.
+TRAINING_PARTITIONS = 64
 # Execution settings of the forest, separate from what it learns: a larger
 # histogram budget lets each pass over the data grow more nodes at once, and
 # cached node ids avoid shipping the growing trees to every task.
@@ -84,12 +87,13 @@ def forest(spec: ModelSpec) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol=spec.label, featuresCol="features", **{**FOREST_EXECUTION, **spec.forest})
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition an input with fewer partitions than the cluster has task
-    slots, so every iteration of a fit uses all of them. Large inputs are
-    left as they are (no extra shuffle)."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Deal the rows by their content into ``partitions`` sorted partitions.
+
+    The forest draws its samples partition by partition, so the same rows
+    must lie in the same places for the same model to come out, whatever the
+    number of cores or input files."""
+    return df.repartition(partitions, F.xxhash64(*df.columns)).sortWithinPartitions(*df.columns)
 
 
 def encoding_pipeline(spec: ModelSpec) -> Pipeline:

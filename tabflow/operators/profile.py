@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabflow.functions.columns import is_missing, is_nan_or_null, pct, rate_pct
+from tabflow.functions.columns import is_missing, is_nan_or_null, pct
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -105,7 +105,7 @@ def rate_by(
         "Total": total,
         "Positives": positives,
         "Rate": rate,
-        "Pct": rate_pct(rate),
+        "Pct": pct(positives, F.count(lab)),
         "ShareOfRows": pct(positives, total),
     }
     aggs = [exprs[m].alias(names.get(m, m)) for m in measures]
@@ -142,6 +142,7 @@ def band_profile(
             F.count(F.lit(1)).alias("Count"),
             F.avg(F.col(measure)).alias(f"Avg_{measure}"),
             rate.alias("Survival_Rate"),
+            pct(F.sum(F.col(label)), F.count(F.col(label))).alias("Survival_Percentage"),
         )
         .select(
             label_text.alias(band_name),
@@ -149,7 +150,7 @@ def band_profile(
             "Count",
             f"Avg_{measure}",
             "Survival_Rate",
-            rate_pct(F.col("Survival_Rate")).alias("Survival_Percentage"),
+            "Survival_Percentage",
         )
         .orderBy("Band_Start")
     )

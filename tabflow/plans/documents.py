@@ -56,7 +56,7 @@ def doc_quality_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(q == 1).alias("Positives"),
         )
         .withColumn("Rate", F.try_divide(F.col("Positives").cast("double"), F.col("Labelled")))
-        .withColumn("Rate_Pct", F.round(F.col("Rate") * 100.0, 2))
+        .withColumn("Rate_Pct", F.round(F.try_divide(F.col("Positives") * 100.0, F.col("Labelled")), 2))
     )
 
 

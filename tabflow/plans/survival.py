@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabflow.functions.columns import is_missing, pct, rate_pct
+from tabflow.functions.columns import is_missing, pct
 from tabflow.operators import metrics as M
 from tabflow.operators import profile as P
 from tabflow.operators.features import engineer_features, family_size
@@ -130,7 +130,7 @@ def retrain_with_landed_records(spark: SparkSession, data_dir: str) -> DataFrame
     on the labelled table plus the labelled records of landed manifests.
 
     Both are scored on the same rows: the validation side of the keyed split
-    of the labelled table. Each training set learns its own imputation
+    of the labelled table. Every landed record is trained on. Each training set learns its own imputation
     statistics (the first from the labelled table, as the holdout job does,
     the second from the labelled table and the landed records), and the two
     fits run together. One row per training set.
@@ -139,9 +139,11 @@ def retrain_with_landed_records(spark: SparkSession, data_dir: str) -> DataFrame
     landed = landed_labelled_records(spark, data_dir)
     combined = labelled.unionByName(landed)
 
-    def run(name: str, table: DataFrame, imputation) -> DataFrame:
-        features = engineer_features(table, imputation, SPEC, keep_id=True)
+    def run(name: str, added: DataFrame | None, imputation) -> DataFrame:
+        features = engineer_features(labelled, imputation, SPEC, keep_id=True)
         train, _ = keyed_sides(features, MODEL_SPEC, SPEC.id_col, seed=SPLIT_SEED)
+        if added is not None:
+            train = train.unionByName(engineer_features(added, imputation, SPEC, keep_id=True).select(*train.columns))
         own_labelled = engineer_features(labelled, imputation, SPEC, keep_id=True)
         _, validation = keyed_sides(own_labelled, MODEL_SPEC, SPEC.id_col, seed=SPLIT_SEED)
         held = evaluate_on(train, validation, MODEL_SPEC, SPEC.id_col)
@@ -151,8 +153,8 @@ def retrain_with_landed_records(spark: SparkSession, data_dir: str) -> DataFrame
         return name, rows, metrics
 
     jobs = [
-        ("labelled", labelled, lambda: Q.fitted_imputation(spark, data_dir)),
-        ("labelled_plus_landed", combined, lambda: fit_imputation(
+        ("labelled", None, lambda: Q.fitted_imputation(spark, data_dir)),
+        ("labelled_plus_landed", landed, lambda: fit_imputation(
             combined, keys=SPEC.group_keys, group_col=SPEC.age, median_col=SPEC.fare, mode_col=SPEC.port)),
     ]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
@@ -229,6 +231,7 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum(lab).alias("positives"),
         F.avg(lab).alias("rate"),
+        pct(F.sum(lab), F.count(lab)).alias("pct"),
         F.avg(fare).alias("avg_fare"),
         F.min(fare).alias("min_fare"),
         F.max(fare).alias("max_fare"),
@@ -251,7 +254,7 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
             section.alias("section"),
             F.when(is_band, band_label).otherwise(value).alias("group_value"),
             F.col("k_class"), F.col("k_band"),
-            "rows", "positives", "rate", rate_pct(F.col("rate")).alias("pct"),
+            "rows", "positives", "rate", "pct",
             "avg_fare", "min_fare", "max_fare", "stddev_fare",
         )
     )

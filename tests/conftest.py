@@ -11,15 +11,10 @@ sys.path.insert(0, HERE)
 sys.path.insert(0, os.path.dirname(HERE))
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root.rstrip("/")
-
-
 @pytest.fixture(scope="session")
 def data_dir_root() -> str:
+    from data_folder import data_root
+
     return data_root()
 
 

@@ -44,15 +44,15 @@ def test_write_replaces_earlier_output(spark, scratch_dir):
 def test_round_trip_keeps_quotes_spaces_and_nan(spark, scratch_dir):
     # Made-up records for the test.
     rows = [
-        (1, 1, 1, 'Doe, Mrs. B "Bee", Jr', "female ", 38.0, 1, 0, "PC 17599", 71.2833, "C85 C87", "C"),
-        (2, 0, 3, "Ünal, Mr. O'Neil-Smith  ", " male", None, 0, 0, "A/5 21171", float("nan"), "", ""),
+        (1, 1, 1, 'Doe, Mrs. B "Bee", Jr', "female ", 31.0, 0, 2, "ZK 55201", 64.1175, "D41 D43", "C"),
+        (2, 0, 3, "Ünal, Mr. O'Neil-Smith  ", " male", None, 0, 0, "Q/7 40418", float("nan"), "", ""),
         (3, 0, None, "x" * 5000, None, 0.42, 8, 9, "1", 0.0, None, "s"),
     ]
     df = spark.createDataFrame(rows, LABELLED_PASSENGERS)
     path = os.path.join(scratch_dir, "rt")
     write_csv(df, path)
     back = {r.PassengerId: r for r in read_csv(spark, path, cast_to=LABELLED_PASSENGERS).collect()}
-    assert back[1].Name == 'Doe, Mrs. B "Bee", Jr' and back[1].Sex == "female " and back[1].Cabin == "C85 C87"
+    assert back[1].Name == 'Doe, Mrs. B "Bee", Jr' and back[1].Sex == "female " and back[1].Cabin == "D41 D43"
     assert back[2].Name == "Ünal, Mr. O'Neil-Smith  " and back[2].Sex == " male" and math.isnan(back[2].Fare)
     assert back[2].Cabin is None and back[2].Embarked is None  # '' comes back as NULL
     assert back[3].Name == "x" * 5000 and back[3].Pclass is None and back[3].Age == 0.42

@@ -104,7 +104,7 @@ def test_manifest_ingest_handles_late_and_resent_files(spark, scratch_dir):
     # Made-up manifest lines for the test.
     day = dt.datetime(2026, 3, 1)
     a = manifest("landing/2026-03-01/train_1_1.csv", TRAIN_HEADER,
-                 ['1,0,3,"A, Mr. B",male,22,1,0,T1,7.25,,S', '2,1,1,"C, Mrs. D",female,about 30,1,0,T2,71.2,C85,C'], day)
+                 ['1,0,3,"A, Mr. B",male,27,2,1,T1,6.35,,S', '2,1,1,"C, Mrs. D",female,about 30,1,0,T2,63.4,D41,C'], day)
     b = manifest("landing/2026-03-02/score_1_2.csv", SCORE_HEADER, ['3,3,"E, Mr. F",male,,0,0,T3,NaN,,Q'], day)
     late = manifest("landing/2026-02-27/train_0_9.csv", TRAIN_HEADER, ['4,1,2,"G, Miss. H",female,5,0,1,T4,20,,S'],
                     day + dt.timedelta(days=12))
@@ -129,13 +129,13 @@ def test_raw_csv_files_become_numbered_lines(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "csv")
     os.makedirs(landing)
     # Made-up manifest file for the test.
-    text = "\ufeff" + TRAIN_HEADER + "\r\n" + '1,0,3,"A, Mr. B",male,22,1,0,T1,7.25,,S\r\n' + "\r\n"
+    text = "\ufeff" + TRAIN_HEADER + "\r\n" + '1,0,3,"A, Mr. B",male,27,2,1,T1,6.35,,S\r\n' + "\r\n"
     with open(os.path.join(landing, "train_1_1.csv"), "w", encoding="utf-8", newline="") as fh:
         fh.write(text)
     paths = IngestPaths.under(os.path.join(scratch_dir, "ingest"))
     start_ingest(csv_file_stream(spark, landing), paths).awaitTermination()
     rows = ingested_records(spark, paths).collect()
-    assert len(rows) == 1 and rows[0].line_no == 2 and rows[0].Name == "A, Mr. B" and rows[0].Fare == 7.25
+    assert len(rows) == 1 and rows[0].line_no == 2 and rows[0].Name == "A, Mr. B" and rows[0].Fare == 6.35
     assert ingested_quarantine(spark, paths).count() == 0
 
 
@@ -166,7 +166,7 @@ def test_raw_csv_lines_are_numbered_with_or_without_a_final_line_feed(spark, scr
     os.makedirs(landing)
     # Made-up manifest files for the test.
     files = {
-        "score_1_1.csv": SCORE_HEADER + "\n" + '9,3,"A, Mr. B",male,22,0,0,T1,7.25,,S\n' + '10,1,"C, Mrs. D",female,,1,0,T2,NaN,B5,C',
+        "score_1_1.csv": SCORE_HEADER + "\n" + '9,3,"A, Mr. B",male,22,0,0,T1,6.35,,S\n' + '10,1,"C, Mrs. D",female,,1,0,T2,NaN,B5,C',
         "score_1_2.csv": SCORE_HEADER + "\n" + '11,2,"E, Miss. F",female,5,0,1,T3,20,,S\n',
     }
     for name, text in files.items():
