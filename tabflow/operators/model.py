@@ -75,7 +75,7 @@ def assembler(spec: ModelSpec, on_invalid: str = "skip") -> VectorAssembler:
 
 #: Partitions of a training input; raise it with the data, knowing that the
 #: fitted forest depends on it.
-TRAINING_PARTITIONS = 64
+TRAINING_PARTITIONS = 8
 # Execution settings of the forest, separate from what it learns: a larger
 # histogram budget lets each pass over the data grow more nodes at once, and
 # cached node ids avoid shipping the growing trees to every task.
