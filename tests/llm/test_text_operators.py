@@ -100,10 +100,11 @@ def test_bigram_model_sums_to_one(spark):
 
 
 def test_toxic_passage_is_found(spark):
-    rows = [(prose(ENGLISH, i) + (" you grumblefink" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    # Made-up insults, and short texts: chance explains a lone word in a corpus this small.
+    rows = [(prose(ENGLISH, i, 30) + (" you sorry old grumblefink snortwit" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     labelled = spark.createDataFrame(rows, "text string, toxic int")
     model = toxicity.fit_toxicity_model(labelled)
-    new = spark.createDataFrame([(prose(ENGLISH, 999) + " You grumblefink!",), (prose(ENGLISH, 998),), (None,)], "text string")
+    new = spark.createDataFrame([(prose(ENGLISH, 999, 30) + " You sorry old grumblefink, snortwit!",), (prose(ENGLISH, 998, 30),), (None,)], "text string")
     bad, good, none = [r[0]["score"] for r in new.coalesce(1).select(toxicity.toxic_passages(new, model)).collect()]
     assert bad > 0.5 > good and none <= good
 
