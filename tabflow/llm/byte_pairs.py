@@ -16,7 +16,8 @@ from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,8 @@ from pyspark.sql import functions as F
 #: Contractions, letters, digits, other signs (each with a space before it), white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_MERGE = (1 << 31) - 1
-#: Characters of text whose words are encoded together.
-BLOCK_CHARACTERS = 1 << 21
-#: Texts decoded at a time.
-BLOCK_ROWS = 512
+#: Bytes of text, or of ids, that leave Arrow's memory together.
+BLOCK_BYTES = 1 << 21
 #: Positions looked up at a time when a replay starts.
 BLOCK_POSITIONS = 1 << 19
 
@@ -171,11 +170,11 @@ def load_vocabulary(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def _blocks(texts: Sequence[str]) -> Iterator[Sequence[str]]:
-    """The texts in order, about ``BLOCK_CHARACTERS`` at a time."""
-    ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))) // BLOCK_CHARACTERS
-    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
-    yield from (texts[a:b] for a, b in zip(cuts, cuts[1:]) if a < b)
+def _blocks(values: pa.Array) -> Iterator[pa.Array]:
+    """The values in order, about ``BLOCK_BYTES`` at a time."""
+    ends = np.cumsum(pc.binary_length(values).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(values)]
+    yield from (values.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
 
 
 def encode(spark: SparkSession, text: str | Column, vocabulary: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> Column:
@@ -187,13 +186,13 @@ def encode(spark: SparkSession, text: str | Column, vocabulary: dict[bytes, int]
     """
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table, pattern = MergeTable(shared.value), regex.compile(split_pattern)
         for batch in batches:
-            # Series of any length may come back, as long as they add up.
-            for block in _blocks(batch.tolist()):
-                yield pd.Series([ids.astype("<u4").tobytes() for ids in encode_texts(block, table, pattern)], dtype=object)
+            # Arrays of any length may come back, as long as they add up.
+            for block in _blocks(batch):
+                yield pa.array([ids.astype("<u4").tobytes() for ids in encode_texts(block.to_pylist(), table, pattern)], pa.binary())
 
     return encoded.asNondeterministic()(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
@@ -204,14 +203,15 @@ def token_count(packed: str | Column) -> Column:
 
 
 def decode(spark: SparkSession, packed: str | Column, vocabulary: dict[bytes, int]) -> Column:
-    """The bytes that packed token ids stand for; an unknown id fails the query."""
+    """The bytes that packed token ids stand for, none for NULL; an unknown id
+    fails the query."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spell = {i: token for token, i in shared.value.items()}.__getitem__
         for batch in batches:
-            for at in range(0, len(batch), BLOCK_ROWS):
-                yield pd.Series([b"".join(map(spell, np.frombuffer(x, dtype="<u4").tolist())) for x in batch.iloc[at:at + BLOCK_ROWS]], dtype=object)
+            for block in _blocks(batch):
+                yield pa.array([b"".join(map(spell, np.frombuffer(x, dtype="<u4").tolist())) for x in block.to_pylist()], pa.binary())
 
-    return decoded.asNondeterministic()(packed)
+    return decoded.asNondeterministic()(F.coalesce(packed, F.lit("").cast("binary")))
