@@ -29,37 +29,54 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
-    """Every path from a root to a leaf of every reply tree.
+def root_to_leaf_paths(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
+    """Every path from a root to a leaf of every reply tree, or only the
+    ``per_tree`` best of each tree.
 
     ``messages`` has ``tree``, ``id``, ``parent``, ``role``, ``text`` and
     ``score``. A message with no parent, or one that is not in its tree, is a
-    root. Each round joins one more level of replies to the open paths; a path
-    without replies is complete. Returns ``tree``, ``leaf``, the summed
-    ``score`` and ``turns``, an array of role and text. NULL trees are one
-    tree; messages in a circle have no root and give no path.
+    root. Returns ``tree``, ``leaf``, the summed ``score``, ``length`` and
+    ``turns``, an array of role and text. NULL trees are one tree; messages in
+    a circle have no root and give no path; an id that repeats in its tree
+    counts once, with the first role and text.
+
+    Each self-join doubles how far up a message can see, so a thread of a
+    thousand turns takes ten joins. They carry ids and scores only: texts are
+    fetched once, for the paths that were chosen.
     """
-    node = F.struct("role", "text")
-    messages = materialize(messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"), node.alias("turn")))
-    replies = messages.select(F.col("tree").alias("t"), F.col("parent").alias("above"), F.col("id").alias("reply"), F.col("turn").alias("next"), F.col("score").alias("more"))
-    ids = messages.select(F.col("tree").alias("t"), F.col("id").alias("known")).distinct()
-    has_parent = F.col("tree").eqNullSafe(F.col("t")) & (F.col("parent") == F.col("known"))
-    open_ = materialize(messages.join(ids, has_parent, "left_anti").select("tree", F.col("id").alias("leaf"), "score", F.array("turn").alias("turns")))
-    complete = []
-    while not open_.isEmpty():
-        longer = materialize(open_.join(replies, F.col("tree").eqNullSafe(F.col("t")) & (F.col("leaf") == F.col("above")), "left"))
-        complete.append(longer.where(F.col("next").isNull()).select("tree", "leaf", "score", "turns"))
-        open_ = longer.where(F.col("next").isNotNull()).select("tree", F.col("reply").alias("leaf"), (F.col("score") + F.col("more")).alias("score"), F.concat("turns", F.array("next")).alias("turns"))
-    paths = complete[0] if complete else open_
-    for more in complete[1:]:
-        paths = paths.union(more)
-    return paths
+    messages = materialize(messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"), "role", "text"))
+    same = lambda one, other: F.col("tree").eqNullSafe(F.col("t")) & (F.col(one) == F.col(other))
+    reach = materialize(messages.groupBy("tree", "id").agg(F.min("parent").alias("up"), F.max("score").alias("score"), F.lit(1).cast("long").alias("length")))
+    jumps, before = [], 0
+    # Where no thread ended since the last join, the rest runs in circles.
+    while (unfinished := reach.where("up is not null").count()) not in (0, before):
+        jumps.append(reach.where("up is not null").select(F.col("tree").alias("t"), F.col("id").alias("below"), "up"))
+        before = unfinished
+        above = reach.select(F.col("tree").alias("t"), F.col("id").alias("known"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("length").alias("longer"))
+        reach = materialize(reach.join(above, same("up", "known"), "left").select(
+            "tree", "id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"), (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length")))
+
+    parents = messages.where("parent is not null").select(F.col("tree").alias("t"), F.col("parent").alias("answered")).distinct()
+    leaves = reach.where("up is null").join(parents, same("id", "answered"), "left_anti").select("tree", F.col("id").alias("leaf"), "score", "length")
+    if per_tree is not None:
+        leaves = best_paths(leaves, per_tree)
+
+    # Every distance is one sum of powers of two, so each message above a leaf is met once.
+    path = ["tree", "leaf", "score", "length"]
+    steps = leaves.select(*path, F.col("leaf").alias("node"), F.lit(0).cast("long").alias("place"))
+    for nth, jump in reversed(list(enumerate(jumps))):
+        higher = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("node"), (F.col("place") - (1 << nth)).alias("place")))
+        steps = steps.join(jump, same("node", "below"), "left").select(*path, F.inline(F.array_compact(F.array(F.struct("node", "place"), higher))))
+    spoken = messages.select(F.col("tree").alias("t"), F.col("id").alias("said"), "role", "text")
+    placed = steps.join(spoken, same("node", "said")).groupBy(*path).agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("placed"))
+    first = F.filter("placed", lambda turn, i: ~turn["place"].eqNullSafe(F.get("placed", i - 1)["place"]))
+    return placed.select(*path, F.transform(first, lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("text"))).alias("turns"))
 
 
 def best_paths(paths: DataFrame, per_tree: int = 1) -> DataFrame:
     """The ``per_tree`` paths of each tree with the highest score; ties go to
     the longer path, then to the one whose leaf comes first."""
-    order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc(F.size("turns")), "leaf", "turns")
+    order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "leaf")
     return paths.withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= per_tree)
 
 
@@ -102,7 +119,7 @@ def conversation_trees(turns: DataFrame) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Formats every conversation and reads the result back: number of turns,
     digests of all turns and of the text to learn from, and lengths."""
-    chosen = best_paths(root_to_leaf_paths(conversation_trees(turns)))
+    chosen = root_to_leaf_paths(conversation_trees(turns), per_tree=1)
     back = format_paths(chosen).select("tree", "formatted", read_turns("formatted").alias("turns"), read_spans("formatted", "loss_spans").alias("loss"))
     every = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return back.select(
