@@ -129,3 +129,19 @@ def roc_auc(scored: DataFrame, label: str, score: str, num_bins: int = 0, name:
         .otherwise(F.col("__num").cast("double") / (2 * F.col("__p") * F.col("__n")).cast("double"))
         .alias(name)
     )
+
+
+def calibration(scored: DataFrame, label: str, probability: str) -> DataFrame:
+    """Per decile of ``probability``: rows, its mean, least and greatest value,
+    and the share of rows with label 1.
+
+    A row's decile is 1 + floor(10 x L / N), where L of all N rows have a lower
+    probability: equal ones share a decile, and an empty decile has no row.
+    """
+    levels = scored.groupBy(F.col(probability).alias("p")).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("positives"))
+    total = max(1, scored.count())
+    placed = exclusive_prefix_sums(levels, "p", ["n"]).withColumn("decile", F.expr(f"cast(1 + (10 * n_before) div {total} as int)"))
+    rows = F.sum("n")
+    return placed.groupBy("decile").agg(
+        rows.alias("rows"), (F.sum(F.col("p") * F.col("n")) / rows).alias("mean_probability"),
+        F.min("p").alias("min_probability"), F.max("p").alias("max_probability"), (F.sum("positives") / rows).alias("observed_rate"))

@@ -316,3 +316,21 @@ def numeric_nan_or_null(cols: Sequence[str]) -> Column:
     for c in cols:
         cond = cond | is_nan_or_null(F.col(c).cast("double"))
     return cond
+
+
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` value with two or more rows: ``records``,
+    ``versions`` (distinct rows), ``exact_copies``, ``changed_copies`` and
+    ``changed_fields``, the columns with more than one value, in table order.
+
+    NULL equals NULL and NaN equals NaN here, and nothing else. Equal rows are
+    counted inside each task first, so a row with very many copies is one row
+    in the shuffle.
+    """
+    fields = [c for c in df.columns if c != key]
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    differs = [~F.min(c).eqNullSafe(F.max(c)) | F.count(c).between(1, F.count(F.lit(1)) - 1) for c in fields]
+    found = F.array_compact(F.array(*[F.when(d, F.lit(c)) for c, d in zip(fields, differs)]))
+    per_key = versions.groupBy(key).agg(F.sum("__copies").alias("records"), F.count(F.lit(1)).alias("versions"), found.alias("changed_fields"))
+    return per_key.where("records > 1").select(
+        key, "records", "versions", (F.col("records") - F.col("versions")).alias("exact_copies"), (F.col("versions") - 1).alias("changed_copies"), "changed_fields")

@@ -100,6 +100,12 @@ def embarked_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_mode(labelled_passengers(spark, data_dir), SPEC.port)
 
 
+def duplicate_passenger_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger ids with several rows: exact copies, changed copies and the
+    fields that differ."""
+    return P.repeated_keys(labelled_passengers(spark, data_dir), SPEC.id_col)
+
+
 def imputation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All learned statistics as one table, written to the shared folder
     and read back, as scoring and streaming jobs load it."""
