@@ -129,6 +129,20 @@ def test_reply_tree_takes_the_best_branch_and_reads_back(spark):
     assert best["loss"] == "<s>good</s>" and best["formatted"].count("</s>") == 3
 
 
+def test_reply_paths_of_long_threads_circles_and_repeats(spark):
+    # Made-up messages: a thread of 70 with a branch, a circle, a repeated row and a tree without a name.
+    schema = "tree long, id long, parent long, role string, text string, score double"
+    rows = [(1, i, i - 1 if i else None, "user", f"t{i}", 1.0) for i in range(70)] + [(1, 100, 36, "user", "side", 1.0)]
+    rows += [(2, 1, 2, "user", "a", 0.0), (2, 2, 1, "user", "b", 0.0), (2, 3, 2, "user", "c", 0.0)]
+    rows += [(None, 1, 9, "user", "root", None)] * 2 + [(None, 2, 1, None, None, None)]
+    got = {(r["tree"], r["leaf"]): r for r in chat.root_to_leaf_paths(spark.createDataFrame(rows, schema)).collect()}
+    texts = {k: [t["text"] for t in r["turns"]] for k, r in got.items()}
+    thread = [f"t{i}" for i in range(70)]
+    assert texts == {(1, 69): thread, (1, 100): thread[:37] + ["side"], (None, 2): ["root", None]}
+    assert got[1, 69]["score"] == 70 and got[1, 100]["length"] == 38
+    assert chat.root_to_leaf_paths(spark.createDataFrame([], schema), per_tree=1).count() == 0
+
+
 def test_licence_lines_are_found(spark):
     texts = ["A poem.\nReleased under the MIT License.\nMore.", "No notice here, only words about licences.", None, ""]
     got = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1).select(licences.find_licences()).collect()
