@@ -65,10 +65,19 @@ WORD = re.compile(r"[^\W_]+")
 PARAGRAPH = re.compile(r"\n[ \t\r]*\n")
 
 
-def bigrams(text: str) -> frozenset[tuple[str, str]]:
-    """Pairs of neighbouring words, in lower case and without punctuation."""
-    words = WORD.findall(text.lower())
-    return frozenset(zip(words, words[1:]))
+def bigrams(text: str, most: float = float("inf")) -> set[tuple[str, str]]:
+    """Distinct pairs of neighbouring words, without punctuation; empty as soon
+    as there are more than ``most``."""
+    found: set[tuple[str, str]] = set()
+    before = None
+    for match in WORD.finditer(text):
+        word = match.group()
+        if before is not None:
+            found.add((before, word))
+            if len(found) > most:
+                return set()
+        before = word
+    return found
 
 
 class Templates:
@@ -76,14 +85,14 @@ class Templates:
 
     def __init__(self, notices: Mapping[str, Sequence[str]], min_dice: float):
         self.min_dice = min_dice
-        self.rows = sorted(((len(b), name, b) for name, texts in notices.items() for t in texts if (b := bigrams(t))), key=lambda row: row[:2])
+        self.rows = sorted(((len(b), name, b) for name, texts in notices.items() for t in texts if (b := bigrams(t.lower()))), key=lambda row: row[:2])
         self.sizes = [size for size, _, _ in self.rows]
         self.most = self.sizes[-1] * (2 - min_dice) / min_dice if self.rows else 0
 
     def best(self, text: str) -> tuple[float, str] | None:
-        """The nearest template, if it reaches the threshold; ties go to the
-        identifier that sorts first."""
-        own = bigrams(text)
+        """The template nearest to a lower-case text, if it reaches the
+        threshold; ties go to the identifier that sorts first."""
+        own = bigrams(text, self.most)
         room = (2 - self.min_dice) / self.min_dice
         near = self.rows[bisect_left(self.sizes, len(own) / room):bisect_right(self.sizes, len(own) * room)] if own else []
         scored = [(-2 * len(own & b) / (len(own) + size), name) for size, name, b in near]
@@ -92,12 +101,10 @@ class Templates:
 
     def scan(self, text: str) -> dict[str, float]:
         """Every licence found in a line, a paragraph or the whole text."""
-        paragraphs = PARAGRAPH.split(text)
+        text = text.lower()
         found: dict[str, float] = {}
-        for part in {text, *paragraphs, *text.split("\n")}:
-            # A part with far more words than any template need not be cut into bigrams;
-            # repeated words could only hide in parts many times as long.
-            if part and (len(part) < 64 * self.most or part.count(" ") < 8 * self.most) and (hit := self.best(part)):
+        for part in {text, *PARAGRAPH.split(text), *text.split("\n")}:
+            if hit := self.best(part):
                 found[hit[1]] = max(hit[0], found.get(hit[1], 0.0))
         return found
 

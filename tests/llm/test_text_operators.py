@@ -13,7 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabflow.llm import byte_pairs, chat, language, licences, mixing, near_duplicates, neighbours, ngram_model, quality, toxicity
+import corpus_pipeline
+from tabflow.llm import byte_pairs, chat, language, licences, mixing, near_duplicates, neighbours, ngram_model, quality, queries, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ENGLISH = "the old house of the family is near a river and it was built by them for their children ".split()
@@ -147,3 +148,32 @@ def test_licence_lines_are_found(spark):
     texts = ["A poem.\nReleased under the MIT License.\nMore.", "No notice here, only words about licences.", None, ""]
     got = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1).select(licences.find_licences()).collect()
     assert [[h["licence"] for h in r[0]] for r in got] == [["MIT"], [], [], []]
+
+
+def test_licence_notice_is_found_however_often_it_repeats(spark):
+    text = "Released under the MIT License. " * 5_000
+    got = spark.createDataFrame([(text,)], "text string").select(licences.find_licences()).first()[0]
+    assert [h["licence"] for h in got] == ["MIT"]
+
+
+JOBS = ["document_languages", "document_quality", "document_near_duplicates", "document_mix", "document_tokens",
+        "document_scores", "document_toxicity", "embedding_neighbours", "document_licences"]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_jobs_accept_empty_tables(spark, tmp_path, job):
+    if job == "document_tokens" and not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    tables = {"documents": SCHEMA, "labels": "doc_id long, quality int, toxic int", "embeddings": "vec_id long, embedding array<float>, label int"}
+    for name, schema in tables.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert getattr(queries, job)(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("stage", [s for s in corpus_pipeline.STAGES if s[0] != "tokens"], ids=lambda s: s[0])
+def test_stages_keep_columns_whatever_their_names(spark, docs, stage):
+    names = ["id", "size", "copies", "target", "kept", "fingerprint", "component_id", "n", "key", "words", "count", "block", "held_out", "score"]
+    wide = docs.select("*", *[F.lit("x").alias(n) for n in names])
+    out = stage[1](spark, wide, "")
+    assert out.columns == wide.columns and out.where("doc_id < 60 and id = 'x' and score = 'x'").count() > 0
+    assert stage[1](spark, wide.limit(0), "").count() == 0
