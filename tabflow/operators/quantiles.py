@@ -2,10 +2,10 @@
 
 Approximate medians use Spark's ``percentile_approx`` sketch: each task keeps
 a bounded summary per group and summaries merge after the shuffle, so memory
-does not grow with the group size. Exact lower medians use ``percentile_disc``,
-whose aggregation buffer is a map of distinct value to count: it is combined
-map-side too, and its size grows with the number of distinct values in a
-group, not with the rows. NaN is treated as missing for every quantile.
+does not grow with the group size. Exact lower medians per group use
+``percentile_disc``, whose buffer maps each distinct value to its count; the
+exact median of a whole table counts distinct values in a shuffle and finds
+the middle by a distributed running sum, so no task holds them all. NaN is treated as missing for every quantile.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import is_missing, nan_to_null
+from tabflow.operators.prefix import exclusive_prefix_sums
+from tabflow.session import materialize
 
 DEFAULT_ACCURACY = 10000
 
@@ -60,10 +62,13 @@ def table_median(
     """
     value = nan_to_null(F.col(col).cast("double"))
     if exact:
-        med = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY __v)")
-    else:
-        accuracy = DEFAULT_ACCURACY if rel_error is None else max(1, int(math.ceil(1.0 / rel_error)))
-        med = F.percentile_approx(F.col("__v"), F.lit(0.5), F.lit(accuracy))
+        counts = materialize(df.select(value.alias("__v")).where("__v is not null").groupBy("__v").agg(F.count("*").alias("__n")))
+        n = counts.agg(F.sum("__n")).first()[0] or 0
+        reached = F.col("__n_before") + F.col("__n")
+        middle = F.min(F.when(2 * reached >= n, F.col("__v")))
+        return exclusive_prefix_sums(counts, "__v", ["__n"]).agg(middle.alias(name), F.lit(n).cast("bigint").alias("n"))
+    accuracy = DEFAULT_ACCURACY if rel_error is None else max(1, int(math.ceil(1.0 / rel_error)))
+    med = F.percentile_approx(F.col("__v"), F.lit(0.5), F.lit(accuracy))
     return df.select(value.alias("__v")).agg(med.cast("double").alias(name), F.count("__v").alias("n"))
 
 

@@ -16,7 +16,7 @@ from tabflow.operators import profile as P
 from tabflow.operators.model import ModelSpec
 from tabflow.plans.presets import FOREST_PARAMS, SPLIT_SEED
 from tabflow.plans.workflow import run_workflow
-from tabflow.session import output_path
+from tabflow.session import output_path, stored
 from tabflow.sources.csv import read_csv
 from tabflow.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def doc_quality_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, evaluate on a holdout, refit on all labelled documents,
     predict quality for the rest, write ``doc_id,quality`` CSV in id order
     and return it read back."""
-    view = doc_quality_view(spark, data_dir)
+    view = stored(doc_quality_view(spark, data_dir), "doc_quality_workflow", "view")
     labelled = view.filter(F.col("quality").isNotNull())
     unlabelled = view.filter(F.col("quality").isNull()).drop("quality")
     out_dir = output_path(spark, "doc_quality_workflow", data_dir)

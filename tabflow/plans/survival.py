@@ -3,8 +3,6 @@ end-to-end workflow and the profiling report that precedes it."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -16,21 +14,19 @@ from tabflow.functions.columns import is_missing, pct
 from tabflow.operators import metrics as M
 from tabflow.operators import profile as P
 from tabflow.operators.features import engineer_features, family_size
-from tabflow.operators.model import score, unscorable_rows
 from tabflow.operators.split import key_hash_side
 from tabflow.plans import passengers as Q
 from tabflow.plans.fitted import memo
 from tabflow.plans.presets import AGE_BAND_WIDTH, SPLIT_SEED
 from tabflow.operators.impute import fit_imputation
-from tabflow.plans.workflow import Holdout, evaluate_on, holdout, keyed_sides, refit, run_workflow
-from tabflow.session import materialize, output_path, work_path
+from tabflow.plans.workflow import Holdout, evaluate_on, holdout, keyed_sides, refit, run_workflow, score_and_report
+from tabflow.session import materialize, output_path, stored
 from tabflow.sources.csv import read_csv
 from tabflow.sources.manifests import KIND_RECORD, classify_lines
 from tabflow.sources.tables import LABELLED_PASSENGERS, labelled_passengers, manifest_lines
 
 SPEC = Q.SPEC
 MODEL_SPEC = Q.MODEL_SPEC
-log = logging.getLogger(__name__)
 
 
 def holdout_run(spark: SparkSession, data_dir: str, statistics_from: str = "all") -> Holdout:
@@ -106,26 +102,11 @@ def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.calibration(holdout_run(spark, data_dir).scored, SPEC.label, "p_survived")
 
 
-def score_and_report(model: PipelineModel, features: DataFrame, keep: Sequence[str], job: str) -> tuple[DataFrame, DataFrame]:
-    """The scores, and the rows that cannot be scored with the reasons.
-
-    Both together are all rows of ``features``. The second table is written to
-    the shared folder, and the log names its place when it is not empty.
-    """
-    spark = features.sparkSession
-    path = work_path(spark, job, "unscorable")
-    unscorable_rows(features, MODEL_SPEC.numeric, keep).write.parquet(path)
-    left_out = spark.read.parquet(path)
-    if rows := left_out.count():
-        log.warning("%s: %d rows cannot be scored; they are listed in %s", job, rows, path)
-    return score(model, features, MODEL_SPEC, keep=keep), left_out
-
-
 def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 probability and prediction for every scorable unlabelled row;
     the others are reported by ``score_and_report``."""
     features = Q.unlabelled_features(spark, data_dir)
-    return score_and_report(full_model(spark, data_dir), features, [SPEC.id_col], "score_unlabelled")[0]
+    return score_and_report(full_model(spark, data_dir), features, MODEL_SPEC, [SPEC.id_col], "score_unlabelled")[0]
 
 
 def score_landed_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +119,7 @@ def score_landed_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = classified.filter((F.col("kind") == KIND_RECORD) & ~F.col("labelled_file")).drop("Survived")
     features = engineer_features(arrivals, Q.fitted_imputation(spark, data_dir), SPEC, keep_id=True,
                                  keep=("file_name", "line_no"))
-    return score_and_report(full_model(spark, data_dir), features, ["file_name", "line_no", SPEC.id_col], "score_landed_manifests")[0]
+    return score_and_report(full_model(spark, data_dir), features, MODEL_SPEC, ["file_name", "line_no", SPEC.id_col], "score_landed_manifests")[0]
 
 
 def landed_labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +142,7 @@ def retrain_with_landed_records(spark: SparkSession, data_dir: str) -> DataFrame
     fits run together. One row per training set.
     """
     labelled = labelled_passengers(spark, data_dir)
-    landed = landed_labelled_records(spark, data_dir)
+    landed = stored(landed_labelled_records(spark, data_dir), "retrain", "landed")
     combined = labelled.unionByName(landed)
 
     def run(name: str, added: DataFrame | None, imputation) -> DataFrame:
@@ -203,8 +184,8 @@ def survival_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     write the prediction file; returns the file read back."""
     out_dir = output_path(spark, "survival_workflow", data_dir)
     result = run_workflow(
-        Q.labelled_features(spark, data_dir, keep_id=True),
-        Q.unlabelled_features(spark, data_dir),
+        stored(Q.labelled_features(spark, data_dir, keep_id=True), "survival_workflow", "labelled"),
+        stored(Q.unlabelled_features(spark, data_dir), "survival_workflow", "unlabelled"),
         MODEL_SPEC,
         SPEC.id_col,
         out_dir,

@@ -10,7 +10,8 @@ file, and returns where they are.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 from tabflow.operators import metrics as M
 from tabflow.operators.model import ModelSpec, fit_model, require_valid, score, unscorable_rows
 from tabflow.operators.split import key_hash_side
+from tabflow.session import stored
 from tabflow.sources.csv import write_csv
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Holdout:
@@ -64,6 +68,18 @@ def keyed_sides(features: DataFrame, spec: ModelSpec, key: str, seed: int = 42,
     return train, validation
 
 
+def score_and_report(model: PipelineModel, features: DataFrame, spec: ModelSpec, keep: Sequence[str], job: str) -> tuple[DataFrame, DataFrame]:
+    """The scores, and the rows that cannot be scored with the reasons.
+
+    Both together are all rows of ``features``. The second table is written to
+    the shared folder, and the log tells when it is not empty.
+    """
+    left_out = stored(unscorable_rows(features, spec.numeric, keep), job, "unscorable")
+    if rows := left_out.count():
+        log.warning("%s: %d rows cannot be scored; they are listed in %s", job, rows, left_out.inputFiles()[0].rsplit("/", 1)[0])
+    return score(model, features, spec, keep=keep), left_out
+
+
 def evaluate_on(train: DataFrame, validation: DataFrame, spec: ModelSpec, key: str) -> Holdout:
     """Validate and fit on ``train``, score ``validation``.
 
@@ -81,9 +97,9 @@ def holdout(features: DataFrame, spec: ModelSpec, key: str, seed: int = 42, trai
     return evaluate_on(train, validation, spec, key)
 
 
-def refit(features: DataFrame, spec: ModelSpec) -> PipelineModel:
+def refit(features: DataFrame, spec: ModelSpec, validate: bool = True) -> PipelineModel:
     """Validate, then fit on every labelled row."""
-    return fit_model(features, spec, validate=True)
+    return fit_model(features, spec, validate=validate)
 
 
 @dataclass
@@ -106,7 +122,8 @@ def run_workflow(
     """Validate, evaluate on a holdout, refit on all labelled rows, score the
     unlabelled rows and write ``<out_dir>/predictions`` as headed CSV of
     ``key,label`` in key order (replacing earlier output) and
-    ``<out_dir>/metrics`` as a one-row Parquet record.
+    ``<out_dir>/metrics`` as a one-row Parquet record. Both inputs are read
+    several times, so pass stored tables where deriving them is costly.
 
     The holdout fit, the refit and any ``side_jobs`` (name -> DataFrame,
     written to ``<out_dir>/<name>``) do not depend on each other, so they are
@@ -128,14 +145,15 @@ def run_workflow(
 
     side = dict(side_jobs or {})
     with ThreadPoolExecutor(max_workers=2 + len(side)) as pool:
-        refitted = pool.submit(refit, labelled, spec)
+        refitted = pool.submit(refit, labelled, spec, validate=False)
         waits = [pool.submit(evaluate)] + [pool.submit(write_side, n, b) for n, b in side.items()]
         model = refitted.result()
         for w in waits:
             w.result()
 
-    scored = score(model, unlabelled, spec, keep=[key])
-    predictions = scored.select(key, F.col("prediction").cast("int").alias(spec.label))
+    scored, left_out = score_and_report(model, unlabelled, spec, [key], "workflow")
+    # Sorting samples its input first, so the scores are stored before it.
+    predictions = stored(scored.select(key, F.col("prediction").cast("int").alias(spec.label)), "workflow", "predictions")
     predictions_path = f"{out_dir}/predictions"
     write_csv(predictions, predictions_path, order_by=[key])
     metrics = labelled.sparkSession.read.parquet(metrics_path)
@@ -143,5 +161,5 @@ def run_workflow(
         metrics=metrics,
         predictions_path=predictions_path,
         metrics_path=metrics_path,
-        unscorable=unscorable_rows(unlabelled, spec.numeric, [key]),
+        unscorable=left_out,
     )

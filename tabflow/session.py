@@ -63,6 +63,17 @@ def output_path(spark: SparkSession, job: str, data_dir: str) -> str:
     return work_path(spark, job, tag, unique=False)
 
 
+def stored(df: DataFrame, *parts: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root and read back.
+
+    For tables that several later steps read: a lost executor then costs only
+    its own tasks, and nothing before the write is computed again.
+    """
+    path = work_path(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
 

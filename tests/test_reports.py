@@ -29,7 +29,7 @@ def test_scores_and_report_cover_every_row(spark, data_dir_root):
     features = passengers.unlabelled_features(spark, folder)
     odd = features.limit(3).withColumn("Fare", F.lit(float("nan")))
     every = features.unionByName(odd)
-    scores, left_out = survival.score_and_report(survival.full_model(spark, folder), every, ["PassengerId"], "test")
+    scores, left_out = survival.score_and_report(survival.full_model(spark, folder), every, survival.MODEL_SPEC, ["PassengerId"], "test")
     assert left_out.count() >= 3 and scores.count() + left_out.count() == every.count()
 
 
