@@ -3,14 +3,20 @@
 A line, a paragraph or the whole text is compared with the templates by the
 Dice coefficient of their word bigrams. How far two sizes may differ for the
 coefficient still to reach the threshold bounds which templates are compared.
+Notices among other words are found by windows that slide over all words of
+the text, from each template's own length up to that bound.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import count
+from math import ceil
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +69,8 @@ NOTICES: dict[str, Sequence[str]] = {
 }
 WORD = re.compile(r"[^\W_]+")
 PARAGRAPH = re.compile(r"\n[ \t\r]*\n")
+#: Windows compared at once; bounds the memory that a very long text takes.
+WINDOWS = 4096
 
 
 def bigrams(text: str, most: float = float("inf")) -> set[tuple[str, str]]:
@@ -88,6 +96,15 @@ class Templates:
         self.rows = sorted(((len(b), name, b) for name, texts in notices.items() for t in texts if (b := bigrams(t.lower()))), key=lambda row: row[:2])
         self.sizes = [size for size, _, _ in self.rows]
         self.most = self.sizes[-1] * (2 - min_dice) / min_dice if self.rows else 0
+        # Template words get the lowest numbers, so a small table tells which pairs of them are template bigrams.
+        pairs = sorted(set().union(*(b for _, _, b in self.rows)))
+        self.numbers = {word: i for i, word in enumerate(sorted({word for pair in pairs for word in pair}))}
+        self.pair_at = np.full((len(self.numbers),) * 2, -1)
+        for i, (a, b) in enumerate(pairs):
+            self.pair_at[self.numbers[a], self.numbers[b]] = i
+        self.holds = np.array([[pair in b for _, _, b in self.rows] for pair in pairs], dtype=bool).reshape(len(pairs), len(self.rows))
+        # The fewest shared bigrams with which a window of a template's own length reaches the threshold.
+        self.fewest = np.array([ceil(size * min_dice / (2 - min_dice) - 1e-9) for size in self.sizes], dtype=np.int64)
 
     def best(self, text: str) -> tuple[float, str] | None:
         """The template nearest to a lower-case text, if it reaches the
@@ -99,10 +116,62 @@ class Templates:
         top = min(scored, default=(0.0, ""))
         return (-top[0], top[1]) if -top[0] >= self.min_dice else None
 
+    def within(self, text: str) -> dict[str, float]:
+        """Licences whose notices stand anywhere among a lower-case text's
+        words. Where notices of several licences fit the same words, only the
+        nearest counts."""
+        numbers = defaultdict(count(len(self.numbers)).__next__, self.numbers)
+        words = np.fromiter(map(numbers.__getitem__, map(re.Match.group, WORD.finditer(text))), dtype=np.int64)
+        at = np.flatnonzero((words[:-1] < len(self.numbers)) & (words[1:] < len(self.numbers)))
+        pair = self.pair_at[words[at], words[at + 1]]
+        at, pair = at[pair >= 0], pair[pair >= 0]
+        likely = np.flatnonzero(self.holds[np.unique(pair)].sum(axis=0) >= self.fewest) if len(at) else ()
+        windows = []
+        before = None
+        for row in likely:
+            size, name, _ = self.rows[row]
+            longest, fewest = int(size * (2 - self.min_dice) / self.min_dice), self.fewest[row]
+            own = at[self.holds[pair, row]]
+            starts = own[:len(own) - fewest + 1]
+            starts = starts[own[fewest - 1:] - starts < longest]
+            if len(starts) and before is None:
+                before = self._before(words)
+            hit = np.zeros(len(words) + longest, dtype=bool)
+            hit[own] = True
+            for i in range(0, len(starts), WINDOWS):
+                start = starts[i:i + WINDOWS, None]
+                places = start + np.arange(longest)
+                # Behind the text's end stand other words.
+                inside = np.minimum(places, len(before) - 1)
+                new = (before[inside] < start) | (places >= len(before))
+                shared = new & hit[places]
+                dice = (2 * shared.cumsum(axis=1) / (new.cumsum(axis=1) + size))[:, size - 1:]
+                best = dice.argmax(axis=1)
+                top = dice[np.arange(len(dice)), best]
+                windows += [(-d, name, a, a + size + b) for d, a, b in zip(top.tolist(), start[:, 0].tolist(), best.tolist()) if d >= self.min_dice]
+        found: dict[str, float] = {}
+        taken = np.zeros(len(words) + 1, dtype=bool)
+        for dice, name, start, end in sorted(windows):
+            if not taken[start:end].any():
+                taken[start:end] = True
+                found.setdefault(name, -dice)
+        return found
+
+    @staticmethod
+    def _before(words: np.ndarray) -> np.ndarray:
+        """Where each bigram of a text stood last before; -1 for its first."""
+        keys = (words[:-1] << 32) | words[1:]
+        order = np.argsort(keys, kind="stable")
+        same = keys[order[1:]] == keys[order[:-1]]
+        before = np.full(len(keys), -1)
+        before[order[1:][same]] = order[:-1][same]
+        return before
+
     def scan(self, text: str) -> dict[str, float]:
-        """Every licence found in a line, a paragraph or the whole text."""
+        """Every licence found in a line, a paragraph or the whole text, or
+        among other words."""
         text = text.lower()
-        found: dict[str, float] = {}
+        found = self.within(text)
         for part in {text, *PARAGRAPH.split(text), *text.split("\n")}:
             if hit := self.best(part):
                 found[hit[1]] = max(hit[0], found.get(hit[1], 0.0))

@@ -156,6 +156,21 @@ def test_licence_notice_is_found_however_often_it_repeats(spark):
     assert [h["licence"] for h in got] == ["MIT"]
 
 
+def test_licence_notices_are_found_among_other_words(spark):
+    # Made-up texts around customary notices.
+    full = licences.NOTICES["MIT"][-1].split()
+    comment = "\n".join(" * " + " ".join(full[i:i + 9]) for i in range(0, len(full), 9))
+    texts = {
+        "Copyright 2024 Jane Doe. Released under the MIT License. All rights reserved worldwide.": ["MIT"],
+        f"/*\n * Copyright 2024 Jane Doe\n *\n{comment}\n *\n * {prose(ENGLISH, 1)}\n */": ["MIT"],
+        f"{prose(ENGLISH, 2)} {licences.NOTICES['CC-BY-SA-4.0'][1]} {prose(ENGLISH, 3)}": ["CC-BY-SA-4.0"],
+        f"{prose(ENGLISH, 4)} Licensed under the ISC License. {prose(ENGLISH, 5)} Licensed under the MIT License. {prose(ENGLISH, 6)}": ["ISC", "MIT"],
+        "The parser was first licensed under the Apache License, Version 1.1, and later rewritten from scratch.": [],
+    }
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", licences.find_licences().alias("l")).collect()
+    assert {r["text"]: [h["licence"] for h in r["l"]] for r in got} == texts
+
+
 JOBS = ["document_languages", "document_quality", "document_near_duplicates", "document_mix", "document_tokens",
         "document_scores", "document_toxicity", "embedding_neighbours", "document_licences"]
 
