@@ -2,34 +2,27 @@
 
 Every text is described by two histograms: shares of character classes
 (small and capital letters, digits, spaces, punctuation, symbols) and shares
-of each common word among all words. The same histograms, averaged over all
-texts of a language that pass the length and repetition rules, are that
-language's reference. A text is kept when its Jensen-Shannon distances to the
+of each common word among all words. Common are the words found in most texts
+of any language of the table. The same histograms, averaged over all texts of
+a language that pass the length and repetition rules, are that language's
+reference. A text is kept when its Jensen-Shannon distances to the
 nearest reference stay below two bounds, which are wider for short texts:
 their shares scatter with the inverse square root of their length.
 
 Everything is a built-in SQL function, so whole texts stay inside the JVM;
-one pass over the texts yields all counts.
+one pass over the texts finds the common words, and one yields all counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.llm.columns import SPACES
 from tabflow.session import materialize
 
-#: Everyday words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the of and to in a is that it for on was with as be by this are at from or an not have he "
-    "der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch es er "
-    "le la les de et un une du que est dans pour des par sur au plus ce il ne se "
-    "el los las y que en una por con del su al lo como más pero sus o"
-).split()
-
 CHARACTER_CLASSES = ("small", "capital", "digit", "space", "punctuation", "symbol")
 SYMBOLS = "#*$%&|<>"
 PUNCTUATION = ".,;:!?'\"()-"
@@ -69,6 +62,22 @@ def repeated_window_words(words: Column) -> Column:
     return F.when(F.size(words) < 3, 0).otherwise(let(windows, covered)).cast("long")
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{SPACES}]+"), "")
+
+
+def common_words(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 30, min_texts: int = 10, min_words: int = 50) -> list[str]:
+    """The words that occur in most texts of each language, of all languages
+    together. A text counts once however often it repeats a word, and only
+    with ``min_words`` words; a word must occur in ``min_texts`` texts."""
+    # An outer explode: for a plain one Spark would split each text again to filter out empty arrays.
+    once = let(_words(F.col(text)), lambda words: F.when(F.size(words) >= min_words, F.array_distinct(words)))
+    words = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.explode_outer(once).alias("word"))
+    counted = words.groupBy("lang", "word").count().where(F.col("word").isNotNull() & (F.col("count") >= min_texts))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    return sorted(r["word"] for r in counted.withColumn("rank", rank).where(F.col("rank") <= per_language).select("word").distinct().collect())
+
+
 def _word_measures(words: Column, common_words: Sequence[str]) -> Column:
     common = F.filter(words, lambda w: w.isin(*common_words))
     counted = let(common, lambda c: F.transform(F.array_distinct(c), lambda w: F.struct(
@@ -100,7 +109,7 @@ def _character_measures(text: Column) -> Column:
     return let(F.regexp_replace(text, r"\p{Ll}+", ""), rest)
 
 
-def text_measures(text: str | Column = "text", common_words: Sequence[str] = COMMON_WORDS) -> Column:
+def text_measures(text: str | Column = "text", common_words: Sequence[str] = ()) -> Column:
     """All counts of one whole text as a struct; a NULL text counts as empty.
 
     ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` are
@@ -108,7 +117,7 @@ def text_measures(text: str | Column = "text", common_words: Sequence[str] = COM
     ``common`` that of each common word found.
     """
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    words = F.array_remove(F.split(text, f"[{SPACES}]+"), "")
+    words = _words(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
     return let(F.struct(
         F.length(text).alias("size"),
@@ -132,20 +141,20 @@ def too_short_or_repetitive(measures: str, min_words: int = 50, max_repeat_perce
     return (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
 
 
-def language_references(measured: DataFrame, measures: str, lang: str, max_languages: int = 64) -> dict[str, tuple[list[float], dict[str, float]]]:
+def language_references(measured: DataFrame, measures: str, lang: str, min_texts: int = 10) -> dict[str, tuple[list[float], dict[str, float]]]:
     """Median class shares and mean common-word shares for each language.
 
     Only texts that pass the length and repetition rules count, each alike;
     medians keep a minority of odd texts out of the class shares.
-    The ``max_languages`` languages with most such texts get a reference; a
-    NULL language gives none.
+    Every language with ``min_texts`` such texts and a common word in them
+    gets a reference; a NULL language gives none.
     """
     fit = measured.where(~too_short_or_repetitive(measures) & F.col(lang).isNotNull())
     m = F.col(measures)
     total = F.aggregate(m["classes"], F.lit(0.0), lambda a, x: a + x)
     middle = [F.percentile_approx(m["classes"][i] / total, 0.5, 1000).alias(name) for i, name in enumerate(CHARACTER_CLASSES)]
     languages = fit.groupBy(F.col(lang).alias("lang")).agg(F.count("*").alias("texts"), *middle)
-    kept = languages.orderBy(F.desc("texts"), "lang").limit(max_languages).collect()
+    kept = sorted(languages.where(F.col("texts") >= min_texts).collect())
     texts = {r["lang"]: r["texts"] for r in kept}
     if not texts:
         return {}
@@ -155,7 +164,7 @@ def language_references(measured: DataFrame, measures: str, lang: str, max_langu
     for r in sorted(words):
         shares[r["lang"]][r["word"]] = r["share"] / texts[r["lang"]]
     scale = {r["lang"]: sum(r[c] for c in CHARACTER_CLASSES) or 1.0 for r in kept}
-    return {k: ([r[c] / scale[k] for c in CHARACTER_CLASSES], shares[k]) for r in kept for k in [r["lang"]]}
+    return {k: ([r[c] / scale[k] for c in CHARACTER_CLASSES], shares[k]) for r in kept for k in [r["lang"]] if shares[k]}
 
 
 def _divergence(p: Column, q: Column) -> Column:
@@ -164,35 +173,39 @@ def _divergence(p: Column, q: Column) -> Column:
     return part(p) + part(q)
 
 
-def class_distance(measures: str, reference: Sequence[float]) -> Column:
+def class_distance(measures: str, reference: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) between character-class shares."""
     classes = F.col(measures)["classes"]
     return let(F.greatest(F.aggregate(classes, F.lit(0.0), lambda a, x: a + x), F.lit(1.0)), lambda total: F.sqrt(F.greatest(F.lit(0.0), 0.5 * sum(
-        (_divergence(classes[i] / total, F.lit(q)) for i, q in enumerate(reference)), F.lit(0.0)))))
+        (_divergence(classes[i] / total, reference[i]) for i in range(len(CHARACTER_CLASSES))), F.lit(0.0)))))
 
 
-def word_distance(measures: str, reference: dict[str, float]) -> Column:
+def word_distance(measures: str, shares: Column, everyday: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) between common-word shares, all other
-    words being one more bin. Words that the text lacks need no term of their
-    own: each adds just its share in the reference."""
+    words being one more bin; ``everyday`` is the sum of the reference's
+    shares. Words that the text lacks need no term of their own: each adds
+    just its share in the reference."""
     m = F.col(measures)
     n = F.greatest(m["n_words"], F.lit(1)).cast("double")
-    shares = F.create_map(*[F.lit(x) for pair in reference.items() for x in pair]) if reference else F.lit(None).cast("map<string,double>")
     expected = lambda c: F.coalesce(F.element_at(shares, c["word"]), F.lit(0.0))
     found = F.aggregate(m["common"], F.struct(F.lit(0.0).alias("d"), F.lit(0.0).alias("p"), F.lit(0.0).alias("q")), lambda a, c: F.struct(
         (a["d"] + _divergence(c["n"] / n, expected(c))).alias("d"), (a["p"] + c["n"] / n).alias("p"), (a["q"] + expected(c)).alias("q")))
-    everyday = sum(reference.values())
     return let(found, lambda f: F.sqrt(F.greatest(F.lit(0.0), 0.5 * (
-        f["d"] + (everyday - f["q"]) + _divergence(F.greatest(1 - f["p"], F.lit(0.0)), F.lit(max(0.0, 1 - everyday)))))))
+        f["d"] + (everyday - f["q"]) + _divergence(F.greatest(1 - f["p"], F.lit(0.0)), F.greatest(1 - everyday, F.lit(0.0)))))))
 
 
-def _verdict(references: dict, max_class_distance: float, max_word_distance: float, short_text_slack: float, min_words: int) -> tuple[Column, Column]:
-    """Whether the base rules fail a measured text, and its divergence: the
-    nearest reference's distances in parts of what is allowed."""
+def _with_divergence(measured: DataFrame, references: dict, max_class_distance: float, max_word_distance: float, short_text_slack: float) -> DataFrame:
+    """Adds ``divergence``: the nearest reference's distances in parts of what
+    is allowed. The references are one row of data, so the plan stays small
+    however many languages there are."""
+    if not references:
+        return measured.withColumn("divergence", F.lit(0.0))
+    rows = [(classes, words, sum(words.values())) for classes, words in references.values()]
+    table = measured.sparkSession.createDataFrame([(rows,)], "refs array<struct<classes:array<double>,words:map<string,double>,everyday:double>>")
     slack = short_text_slack / F.sqrt(F.greatest(F.col("m.n_words"), F.lit(1)))
-    near = [F.greatest(class_distance("m", classes) / (max_class_distance + slack), word_distance("m", words) / (max_word_distance + slack))
-            for classes, words in references.values()]
-    return too_short_or_repetitive("m", min_words), F.array_min(F.array(*near)) if near else F.lit(0.0)
+    near = F.transform("refs", lambda r: F.greatest(
+        class_distance("m", r["classes"]) / (max_class_distance + slack), word_distance("m", r["words"], r["everyday"]) / (max_word_distance + slack)))
+    return measured.crossJoin(F.broadcast(table)).withColumn("divergence", F.array_min(near)).drop("refs")
 
 
 def judge_quality(
@@ -212,16 +225,16 @@ def judge_quality(
     language within both distances, each bound widened by
     ``short_text_slack`` over the root of the number of words. Texts of any
     language are compared with all references, so a wrong or NULL language
-    costs nothing. Without a single reference (no table rows, or none with a
-    language) only the base rules judge. NULL and empty texts fail. Rows are
+    costs nothing. Without a single reference (no language with enough texts)
+    only the base rules judge. NULL and empty texts fail. Rows are
     never merged: repeated rows come back as often as they came.
     """
     # Counts are small beside the texts; both the references and the verdicts
-    # read them, so the texts are scanned once.
-    measured = materialize(docs.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)], F.col(lang).alias("lang"), text_measures(text).alias("m")))
-    failed, divergence = _verdict(language_references(measured, "m", "lang"), max_class_distance, max_word_distance, short_text_slack, min_words)
+    # read them, so the texts are measured once.
+    measured = materialize(docs.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)], F.col(lang).alias("lang"), text_measures(text, common_words(docs, text, lang)).alias("m")))
+    compared = _with_divergence(measured, language_references(measured, "m", "lang"), max_class_distance, max_word_distance, short_text_slack)
     counts = [F.col(f"m.{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    judged = measured.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)], *counts, failed.alias("base_failed"), divergence.alias("divergence"))
+    judged = compared.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)], *counts, too_short_or_repetitive("m", min_words).alias("base_failed"), "divergence")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("divergence") <= 1))
 
 

@@ -60,6 +60,16 @@ def test_quality_keeps_prose_and_drops_junk(spark, docs):
     assert sum(r["kept"] for r in got if r["doc_id"] < 60) >= 54
 
 
+def test_quality_knows_the_common_words_of_every_language(spark, docs):
+    # Made-up Finnish-like prose, and gibberish with ordinary letters, one of them under a language of its own.
+    finnish = "talo on vanha ja se oli joen luona kun lapset olivat siellä mutta ei enää niin kuin ennen".split()
+    r = random.Random(8)
+    gibberish = [" ".join("".join(r.choice("etaoinshrdlu") for _ in range(r.randint(2, 8))) for _ in range(400)) for _ in range(6)]
+    rows = [(2000 + i, prose(finnish, i), "fi", "s0", 0) for i in range(30)] + [(3000 + i, t, "xx" if i == 0 else "fi", "s0", 0) for i, t in enumerate(gibberish)]
+    kept = {x["doc_id"] for x in quality.judge_quality(docs.union(spark.createDataFrame(rows, SCHEMA))).where("kept").collect()}
+    assert not any(i >= 3000 for i in kept) and sum(i >= 2000 for i in kept) >= 27
+
+
 def test_near_duplicate_groups_match_brute_force(spark):
     r = random.Random(5)
     words = [str(r.random()) for _ in range(300)]
