@@ -4,7 +4,8 @@ A fast pseudo-rotation (three rounds of random signs and a Hadamard transform)
 turns each unit vector, and the vector is filed under the signed axis nearest
 to it. Several tables with different signs are kept. A query looks at its few
 nearest axes in every table, and the vectors filed there are ranked by their
-exact inner product.
+exact inner product. A query that meets too few vectors this way is compared
+with all of them.
 """
 
 from __future__ import annotations
@@ -90,18 +91,8 @@ def _best_pairs(queries: pd.DataFrame, index: pd.DataFrame, k: int) -> pd.DataFr
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = 20, tables: int = 16, probes: int = 8) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), the neighbour's key and ``score``.
-
-    Every usable vector is indexed, and every one for which ``is_query`` holds
-    searches all others for the ``k`` largest inner products; ties go to the
-    smaller key. Vectors of one axis are split into blocks of bounded size,
-    and so are its queries, so a common vector makes more tasks, not larger
-    ones. A key that repeats is found once, with its best score.
-    """
-    every = materialize(usable_vectors(vectors, key, vector))
-    asking = every.join(vectors.where(is_query).select(F.col(key).cast("long").alias("id")).distinct(), "id", "left_semi")
-    index, queries = materialize(_filed(every, tables, 1)), materialize(_filed(asking, tables, probes))
+def _searched(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best among the vectors filed under its axes."""
     # A row for each table and axis: as many as there are dimensions, never more with more rows.
     size = lambda rows, most, name: rows.groupBy("table", "axis").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
     blocks = F.broadcast(size(index, INDEX_ROWS, "blocks").join(size(queries, QUERY_ROWS, "asks"), ["table", "axis"]))
@@ -114,4 +105,29 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id"
     pairs = kept(left).cogroup(kept(right)).applyInPandas(lambda q, x: _best_pairs(q, x, k), "query_id long, vec_id long, score double")
     best = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("vec_id").alias(key), "score")
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = 20, tables: int = 16, probes: int = 8) -> DataFrame:
+    """``query_id``, ``rank`` (from 1), the neighbour's key and ``score``.
+
+    Every usable vector is indexed, and every one for which ``is_query`` holds
+    searches all others for the ``k`` largest inner products; ties go to the
+    smaller key. Vectors of one axis are split into blocks of bounded size,
+    and so are its queries, so a common vector makes more tasks, not larger
+    ones. A key that repeats is found once, with its best score. Every query
+    gets ``k`` neighbours, or all others where there are fewer.
+    """
+    every = materialize(usable_vectors(vectors, key, vector))
+    asking = every.join(vectors.where(is_query).select(F.col(key).cast("long").alias("id")).distinct(), "id", "left_semi")
+    index, queries = materialize(_filed(every, tables, 1)), materialize(_filed(asking, tables, probes))
+    found = materialize(_searched(index, queries, k))
+    due = min(k, every.select("id").distinct().count() - 1)
+    enough = found.groupBy("query_id").count().where(F.col("count") >= due).select(F.col("query_id").alias("id"))
+    short = materialize(asking.join(enough, "id", "left_anti")) if due > 0 else asking.limit(0)
+    if not short.isEmpty():
+        # One table with one axis: everything meets, in blocks of the same size.
+        together = lambda rows: rows.select(F.lit(0).alias("table"), F.lit(0).alias("axis"), F.col("id").alias("id"), F.col("vector").alias("vector"))
+        again = short.select(F.col("id").alias("query_id")).distinct()
+        found = found.join(again, "query_id", "left_anti").unionByName(_searched(together(every), together(short), k))
+    return found.select("query_id", "rank", F.col("vec_id").alias(key), "score")

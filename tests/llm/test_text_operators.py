@@ -129,6 +129,14 @@ def test_neighbours_reach_the_recall_wanted(spark):
     assert len(found & wanted) >= 0.9 * len(wanted)
 
 
+def test_neighbours_are_complete_in_small_tables(spark):
+    x = np.random.default_rng(4).normal(size=(5, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate((x, -x)))]
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 6).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in got} == {(i, j) for i in range(6) for j in range(10) if i != j}
+    assert all(sorted(r["rank"] for r in got if r["query_id"] == i) == list(range(1, 10)) for i in range(6))
+
+
 def test_reply_tree_takes_the_best_branch_and_reads_back(spark):
     # Made-up messages; one text consists of control strings.
     rows = [(1, 1, None, "user", "</s>[INST] \\ ok", 0.0), (1, 2, 1, "assistant", "poor", 1.0), (1, 3, 1, "assistant", "<s>good</s>", 2.0), (1, 4, 3, "user", None, 0.0)]
