@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.byte_pairs import decode, encode, load_vocabulary, token_count
+from tabflow.llm.collocations import collocations
 from tabflow.llm.columns import key_remainder
 from tabflow.llm.language import fit_language_model, identify_language
 from tabflow.llm.licences import find_licences
@@ -20,7 +21,9 @@ from tabflow.llm.near_duplicates import near_duplicate_groups
 from tabflow.llm.neighbours import nearest_neighbours
 from tabflow.llm.ngram_model import fit_ngram_model, score_texts
 from tabflow.llm.quality import judge_quality
+from tabflow.llm.secrets import PLAIN_KINDS, find_secrets, listed
 from tabflow.llm.toxicity import fit_toxicity_model, toxic_passages
+from tabflow.llm.vector_codes import compress_vectors
 from tabflow.operators.joins import lookup_join
 from tabflow.session import materialize
 from tabflow.sources.tables import read_table, table_path
@@ -95,3 +98,22 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document, and the one found most clearly."""
     found = read_table(spark, data_dir, "documents").select("doc_id", find_licences().alias("licences"))
     return found.select("doc_id", F.get("licences", F.lit(0))["licence"].alias("licence"), F.get("licences", F.lit(0))["dice"].alias("dice"), "licences")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, and a digest of those that go by looks."""
+    found = materialize(read_table(spark, data_dir, "documents").select("doc_id", find_secrets().alias("s")))
+    plain = F.filter("s", lambda s: s["kind"].isin(*PLAIN_KINDS))
+    number = lambda kind: F.size(F.filter("s", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, PLAIN_KINDS), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("s")).alias("spans"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language of the documents."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding, and a digest of the codebooks."""
+    codes, books = compress_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+    return codes.withColumn("codebooks_sha256", F.sha2(F.lit(books.listed()), 256))
