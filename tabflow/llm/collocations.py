@@ -16,15 +16,13 @@ a bit costs some time but never changes a count.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import count
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.llm.columns import utf8
@@ -37,139 +35,162 @@ TRIGGER = 16
 LONGEST_CHUNK = 64
 #: Bits of the table that tells frequent parts: 16 MB, whatever the corpus.
 PART_BITS = 27
-#: Words that a worker counts at once.
-BLOCK_WORDS = 1_000_000
+#: Text that a worker takes apart at once; it needs about forty times as much memory.
+BLOCK_BYTES = 1 << 21
 UNKNOWN_LANGUAGE = "und"
 
-_BREAKS = b".,;:!?\n\x0b\x0c\r"
-# Small ASCII letters, one sign for every break, one for every space.
-_PLAIN = bytes(10 if b in _BREAKS else 32 if b == 9 else b for b in bytes(range(256)).lower())
-
-
-class _Triggers(dict):
-    """Whether a word starts a chunk; forgets all when it grows too large."""
-
-    def __missing__(self, word: str) -> bool:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = starts = crc32(word.encode("utf-8", "replace")) % TRIGGER == 0
-        return starts
-
-
-def text_chunks(text: bytes, longest_phrase: int, triggers: dict[str, bool]) -> Iterator[str]:
-    """The chunks of one text: their own words, then, after a line feed, the
-    following words that phrases starting in the chunk can reach."""
-    reach = longest_phrase - 1
-    for piece in text.translate(_PLAIN).decode("utf-8", "replace").split("\n"):
-        words = [w for w in piece.split(" ") if w]
-        start = 0
-        for i, word in enumerate(words):
-            if i > start and (triggers[word] or i - start == LONGEST_CHUNK):
-                yield " ".join(words[start:i]) + "\n" + " ".join(words[i:i + reach])
-                start = i
-        if words:
-            yield " ".join(words[start:])
+SPACE, LINE, CHUNK = 32, 10, 13
+# Small ASCII letters, one sign for every break between pieces, one for every space.
+_PLAIN = bytes(LINE if b in b".,;:!?\n\x0b\x0c\r" else SPACE if b == 9 else b for b in bytes(range(256)).lower())
+_FACTOR = 0x9E3779B97F4A7C15
+_BYTE_VALUES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], dtype=np.uint64)
+
+
+def _powers(factor: int, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, factor & (1 << 64) - 1, dtype=np.uint64))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each word, depending on its bytes only.
+
+    One running sum of byte values times rising powers serves all words: the
+    difference over a word, divided by the power at its start."""
+    n = len(data) + 1
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(_BYTE_VALUES[data] * _powers(_FACTOR, n)[:-1])))
+    hashes = (sums[ends] - sums[starts]) * _powers(pow(_FACTOR, -1, 1 << 64), n)[starts]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_FACTOR)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def text_chunks(plain: bytes, reach: int) -> list[bytes]:
+    """The chunks of texts in plain signs. Words are one space apart; a line
+    feed stands before the ``reach`` following words that a chunk carries, and
+    wherever else a chunk starts among them."""
+    data = np.frombuffer(plain, dtype=np.uint8)
+    gap = (data == SPACE) | (data == LINE)
+    edges = np.flatnonzero(np.diff(gap, prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return []
+    piece = np.cumsum(data == LINE)[starts]
+    at = np.arange(len(starts))
+    opens = np.diff(piece, prepend=-1) != 0
+    cut = opens | (word_hashes(data, starts, ends) % np.uint64(TRIGGER) == 0)
+    cut |= (at - np.maximum.accumulate(np.where(cut, at, 0))) % LONGEST_CHUNK == 0
+
+    first, pieces = np.flatnonzero(cut), np.append(np.flatnonzero(opens), len(at))
+    following = np.append(first[1:], len(at))
+    last = np.minimum(following + reach, pieces[np.searchsorted(pieces, first, side="right")])
+    place = np.concatenate(([0], np.cumsum(ends - starts + 1)))  # of each word once all gaps are one sign wide
+    packed = np.append(data, np.uint8(SPACE))
+    packed[ends] = SPACE
+    kept = np.append(~gap, False)
+    kept[ends] = True
+    packed = packed[kept]
+    packed[place[first[1:]] - 1] = LINE
+    signs = packed.tobytes()
+    return [signs[a:b] for a, b in zip(place[first].tolist(), (place[last] - 1).tolist())]
+
+
+def _blocks(texts: Sequence[bytes]) -> Iterator[bytes]:
+    """All texts in plain signs, cut between pieces into blocks."""
+    plain = b"\n".join(texts).translate(_PLAIN)
+    at = 0
+    while at < len(plain):
+        end = plain.find(b"\n", at + BLOCK_BYTES)
+        end = len(plain) if end < 0 else end
+        yield plain[at:end]
+        at = end
 
 
 def chunk_dictionary(docs: DataFrame, text: str = "text", lang: str = "lang", longest_phrase: int = 4) -> DataFrame:
     """Every different chunk of each language with its frequency ``n``."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        triggers = _Triggers()
         for batch in batches:
             for language, texts in batch.groupby("lang")["text"]:
-                found: Counter[str] = Counter()
-                for one in texts:
-                    found.update(text_chunks(one, longest_phrase, triggers))
-                    if len(found) > BLOCK_WORDS // 8:
-                        yield pd.DataFrame({"lang": language, "chunk": found.keys(), "n": found.values()})
-                        found = Counter()
-                yield pd.DataFrame({"lang": language, "chunk": found.keys(), "n": found.values()})
+                for block in _blocks(texts.tolist()):
+                    found = Counter(text_chunks(block, longest_phrase - 1))
+                    yield pd.DataFrame({"lang": language, "chunk": found.keys(), "n": found.values()})
 
     rows = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), utf8(text).alias("text"))
-    parsed = rows.mapInPandas(parse, "lang string, chunk string, n long")
-    return parsed.groupBy("lang", "chunk").agg(F.sum("n").alias("n"))
+    return rows.mapInPandas(parse, "lang string, chunk binary, n long").groupBy("lang", "chunk").agg(F.sum("n").alias("n"))
+
 
+def _split(signs: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of words one sign apart, and the sign before each."""
+    data = np.frombuffer(signs, dtype=np.uint8)
+    between = np.flatnonzero((data == SPACE) | (data == LINE) | (data == CHUNK))
+    starts, ends = np.append(0, between + 1), np.append(between, len(data))
+    return starts, ends, word_hashes(data, starts, ends), np.append(CHUNK, data[between])
 
-def _hash(word: str) -> int:
-    return xxhash.xxh64_intdigest(word.encode("utf-8", "replace"), 42)
 
+def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
+    return hashes[:-1] * np.uint64(3) + hashes[1:]
 
-def _part_bit(words: Column, size: int) -> Column:
-    """Where the bit of a word, or of a pair of words, lies."""
-    place = F.xxhash64(words[0]) if size == 1 else F.shiftleft(F.xxhash64(words[0]), 5).bitwiseXOR(F.xxhash64(words[1]))
-    return place.bitwiseAND(F.lit((1 << PART_BITS) - 1))
 
+def _places(hashes: np.ndarray) -> np.ndarray:
+    """Where in the bit table a part's bit lies."""
+    return (hashes & np.uint64((1 << PART_BITS) - 1)).astype(np.int64)
 
-def _bit_table(frequent: DataFrame, size: int) -> np.ndarray:
+
+def bit_table(frequent: DataFrame, size: int) -> np.ndarray:
     """One bit for each place that a frequent word (``size`` 1) or pair of
-    words (2) hashes to. Its size never depends on how many there are."""
-    place = _part_bit(F.split("phrase", " "), size)
-    parts = frequent.select(place.alias("place")).groupBy((F.col("place") / 32768).cast("int").alias("part")).agg(
-        F.bitmap_construct_agg((F.col("place") % 32768)).alias("bits"))
+    words (2) hashes to. Its length never depends on how many there are."""
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                _, _, hashes, before = _split(b"\r".join(v.encode() for v in batch["phrase"]))
+                parts = hashes if size == 1 else _pair_hashes(hashes)[before[1:] != CHUNK]
+                yield pd.DataFrame({"place": _places(parts)})
+
+    found = frequent.select("phrase").mapInPandas(places, "place long")
+    parts = found.groupBy((F.col("place") / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bits"))
     table = np.zeros((1 << PART_BITS) // 8, dtype=np.uint8)
     for row in parts.collect():
         table[row["part"] * 4096:row["part"] * 4096 + len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
     return table
 
 
-def _has_bit(table: np.ndarray, places: np.ndarray) -> np.ndarray:
-    places = places & np.uint64((1 << PART_BITS) - 1)
-    return (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _counted(languages: list[str], chunks: list[str], weights: list[int], sizes: Sequence[int], parts: np.ndarray | None) -> Iterator[pd.DataFrame]:
-    """Weighted counts of the phrases of some chunks."""
-    numbers: defaultdict[str, int] = defaultdict(count().__next__)
-    codes: list[int] = []
-    own, whole = [], []
-    for chunk in chunks:
-        mine, _, next_words = chunk.partition("\n")
-        before = len(codes)
-        codes.extend(map(numbers.__getitem__, mine.split(" ")))
-        own.append(len(codes) - before)
-        if next_words:
-            codes.extend(map(numbers.__getitem__, next_words.split(" ")))
-        whole.append(len(codes) - before)
-    word = np.array(codes, dtype=np.int64)
-    text = np.array(list(numbers), dtype=object)
-    lengths = np.array(whole)
-    ends = lengths.cumsum()
-    at = np.arange(len(word))
-    left = np.repeat(ends, lengths) - at
-    starts = at - np.repeat(ends - lengths, lengths) < np.repeat(own, lengths)
+def has_bit(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    places = _places(hashes)
+    return (table[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
+
+
+def _counted(languages: Sequence[str], chunks: Sequence[bytes], weights: Sequence[int], sizes: Sequence[int], parts: np.ndarray | None) -> Iterator[pd.DataFrame]:
+    """Weighted counts of the phrases that start in some chunks."""
+    signs = b"\r".join(chunks)
+    starts, ends, hashes, before = _split(signs)
+    signs = signs.replace(b"\n", b" ")
+    at = np.arange(len(starts))
+    first = np.flatnonzero(before == CHUNK)
+    chunk = np.cumsum(before == CHUNK) - 1
+    left = np.append(first[1:], len(at))[chunk] - at
+    lines = np.cumsum(before == LINE)
+    own = lines == lines[first][chunk]
     language, names = pd.factorize(np.array(languages, dtype=object))
-    language, weight = np.repeat(language, lengths), np.repeat(np.array(weights, dtype=np.int64), lengths)
-
-    common = np.ones(len(word), dtype=bool)  # does a frequent part start here?
-    if parts is not None:
-        hashes = np.fromiter(map(_hash, text), dtype=np.uint64, count=len(text))[word]
-        if min(sizes) == 2:
-            common = _has_bit(parts, hashes)
-        else:
-            common[:-1] = _has_bit(parts, (hashes[:-1] << np.uint64(5)) ^ hashes[1:])
-    part_size = max(1, min(sizes) - 1)
-
-    phrase = language * len(text) + word
-    places = at[starts]
-    for size in range(1, max(sizes) + 1):
-        places = places[left[places] >= size]
-        if size >= part_size:
-            places = places[common[places + size - part_size]]
-        if size > 1:
-            # Phrases of one word less are already numbered; add the next word.
-            phrase[places] = phrase[places] * len(text) + word[places + size - 1]
-        if size < part_size:
+    weight = np.array(weights, dtype=np.int64)
+
+    part_size = 1 if min(sizes) < 3 else 2
+    common = None if parts is None else has_bit(parts, hashes if part_size == 1 else np.append(_pair_hashes(hashes), np.uint64(0)))
+    for size in sizes:
+        places = np.flatnonzero(own & (left >= size))
+        if common is not None:
+            for i in range(size - part_size + 1):
+                places = places[common[places + i]]
+        if not len(places):
             continue
-        different, first, number = np.unique(phrase[places], return_index=True, return_inverse=True)
-        phrase[places] = number
-        if size in sizes and len(different):
-            n = np.zeros(len(different), dtype=np.int64)
-            np.add.at(n, number, weight[places])
-            spelled = text[word[places[first]]]
-            for i in range(1, size):
-                spelled = spelled + " " + text[word[places[first] + i]]
-            yield pd.DataFrame({"lang": names[language[places[first]]], "phrase": spelled, "size": size, "n": n})
+        keys = language[chunk[places]].astype(np.uint64)
+        for i in range(size):
+            keys = keys * np.uint64(_FACTOR) + hashes[places + i]
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        n = np.add.reduceat(weight[chunk[places[order]]], new)
+        shown = places[order[new]]
+        phrases = [signs[a:b] for a, b in zip(starts[shown].tolist(), ends[shown + size - 1].tolist())]
+        yield pd.DataFrame({"lang": names[language[chunk[shown]]], "phrase": phrases, "size": size, "n": n})
 
 
 def count_phrases(chunks: DataFrame, sizes: Sequence[int], min_count: int, parts: np.ndarray | None = None) -> DataFrame:
@@ -180,20 +201,20 @@ def count_phrases(chunks: DataFrame, sizes: Sequence[int], min_count: int, parts
 
     def count_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = None if table is None else table.value
-        languages, texts, weights, words = [], [], [], 0
+        waiting: list[pd.DataFrame] = []
+        size = 0
         for batch in batches:
-            languages += batch["lang"].tolist()
-            texts += batch["chunk"].tolist()
-            weights += batch["n"].tolist()
-            words += int(batch["chunk"].str.count(" ").sum()) + len(batch)
-            if words >= BLOCK_WORDS:
-                yield from _counted(languages, texts, weights, sizes, known)
-                languages, texts, weights, words = [], [], [], 0
-        if texts:
-            yield from _counted(languages, texts, weights, sizes, known)
-
-    found = chunks.mapInPandas(count_blocks, "lang string, phrase string, size int, n long")
-    frequent = materialize(found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count))
+            waiting.append(batch)
+            size += int(batch["chunk"].map(len).sum())
+            if size >= BLOCK_BYTES:
+                yield from _counted(*(pd.concat(waiting)[c].tolist() for c in ("lang", "chunk", "n")), sizes, known)
+                waiting, size = [], 0
+        if size:
+            yield from _counted(*(pd.concat(waiting)[c].tolist() for c in ("lang", "chunk", "n")), sizes, known)
+
+    found = chunks.mapInPandas(count_blocks, "lang string, phrase binary, size int, n long")
+    frequent = found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
+    frequent = materialize(frequent.withColumn("phrase", F.col("phrase").cast("string")))
     if table is not None:
         table.destroy()  # The counts are stored, so no worker needs it again.
     return frequent
@@ -238,13 +259,13 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     come. Tables without words give no rows.
     """
     chunks = stored(chunk_dictionary(docs, text, lang, longest_phrase), "collocations", "chunks")
-    own_words = F.size(F.split(F.split("chunk", "\n")[0], " "))
+    own_words = F.size(F.split(F.substring_index(F.col("chunk").cast("string"), "\n", 1), " "))
     totals = chunks.groupBy("lang").agg(F.sum(own_words * F.col("n")).alias("n"))
     words = count_phrases(chunks, [1], min_count)
-    pairs = count_phrases(chunks, [2], min_count, _bit_table(words, 1))
+    pairs = count_phrases(chunks, [2], min_count, bit_table(words, 1))
     counts = words.unionByName(pairs)
     if longest_phrase > 2:
-        counts = counts.unionByName(count_phrases(chunks, range(3, longest_phrase + 1), min_count, _bit_table(pairs, 2)))
+        counts = counts.unionByName(count_phrases(chunks, range(3, longest_phrase + 1), min_count, bit_table(pairs, 2)))
     candidates = counts.where("size > 1")
     scored = _weakest_cut(candidates, counts).join(_mostly_inside_longer(candidates, inside_percent), ["lang", "phrase"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))

@@ -55,6 +55,7 @@ def brute_collocations(rows, min_count, inside, top):
 @pytest.mark.parametrize("min_count, longest", [(3, 64), (8, 5)])
 def test_collocations_match_brute_force(spark, monkeypatch, min_count, longest):
     monkeypatch.setattr(C, "LONGEST_CHUNK", longest)
+    monkeypatch.setattr(C, "BLOCK_BYTES", 1000)
     rows = [(r, t) for seed, r in enumerate(["en", "de", None]) for t in texts(seed)]
     rows += [("en", None), ("en", ""), (None, " .\n"), ("fr", "un deux"), ("en", "ha " * 3000), ("en", "ha " * 3000)]
     docs = spark.createDataFrame(rows, "lang string, text string").selectExpr("*", "1 as n", "'x' as phrase", "2 as a").repartition(5)
@@ -62,13 +63,14 @@ def test_collocations_match_brute_force(spark, monkeypatch, min_count, longest):
     assert sorted(map(tuple, got)) == brute_collocations(rows, min_count, 80, 40)
 
 
-def test_rare_parts_never_hide_a_frequent_phrase(spark):
-    """The bit table holds every frequent word and pair."""
+def test_the_bit_table_holds_every_frequent_part(spark):
     words = [f"w{i}é" for i in range(500)]
-    rows = spark.createDataFrame([(f"{a} {b}",) for a, b in zip(words, words[1:])], "phrase string")
-    hashes = np.array([C._hash(w) for w in words], dtype=np.uint64)
-    assert C._has_bit(C._bit_table(rows.selectExpr("split(phrase, ' ')[0] as phrase"), 1), hashes[:-1]).all()
-    assert C._has_bit(C._bit_table(rows, 2), (hashes[:-1] << np.uint64(5)) ^ hashes[1:]).all()
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+    _, _, hashes, _ = C._split(" ".join(words).encode())
+    frame = lambda rows: spark.createDataFrame([(r,) for r in rows], "phrase string")
+    singles, doubles = C.bit_table(frame(words), 1), C.bit_table(frame(pairs), 2)
+    assert C.has_bit(singles, hashes).all() and C.has_bit(doubles, C._pair_hashes(hashes)).all()
+    assert np.unpackbits(singles).sum() <= 500 and np.unpackbits(doubles).sum() <= 499
 
 
 def test_no_words_give_no_collocations(spark):
