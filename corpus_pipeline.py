@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.llm.byte_pairs import encode, load_vocabulary, token_count
+from tabflow.llm.columns import beside_other_columns
 from tabflow.llm.language import UNDETERMINED, fit_language_model, identify_language
 from tabflow.llm.mixing import mix
 from tabflow.llm.near_duplicates import keep_one_of_each_group
@@ -19,6 +20,8 @@ from tabflow.llm.quality import judge_quality_of_rows
 from tabflow.session import work_path
 from tabflow.sources.tables import read_table
 
+#: What the stages work with; all other columns go through them untouched.
+COLUMNS = ["doc_id", "text", "lang", "source"]
 #: Below this no known language claims a text at all.
 MIN_LANGUAGE_SCORE = 0.25
 
@@ -26,22 +29,22 @@ MIN_LANGUAGE_SCORE = 0.25
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that occur in ``lang``."""
     found = docs.withColumn("__found", identify_language(docs, fit_language_model(docs)))
-    return found.where(f"__found.lang <> '{UNDETERMINED}' and __found.score >= {MIN_LANGUAGE_SCORE}").select(*docs.columns)
+    return found.where(f"__found.lang <> '{UNDETERMINED}' and __found.score >= {MIN_LANGUAGE_SCORE}").drop("__found")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return judge_quality_of_rows(docs).where("kept").select(*docs.columns)
+    return beside_other_columns(docs, COLUMNS, lambda d: judge_quality_of_rows(d).where("kept"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return keep_one_of_each_group(docs, shingle_words=4, max_bits=4)
+    return beside_other_columns(docs, COLUMNS, lambda d: keep_one_of_each_group(d, shingle_words=4, max_bits=4))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the target weights of their sources ask for."""
-    return mix(docs)
+    return beside_other_columns(docs, COLUMNS, mix)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

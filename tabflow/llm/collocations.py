@@ -226,9 +226,8 @@ def _weakest_cut(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     words = F.split("phrase", " ")
     cuts = candidates.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
     cuts = cuts.withColumns({"head": F.array_join(F.slice(words, 1, F.col("k")), " "), "tail": F.array_join(F.slice(words, F.col("k") + 1, F.col("size")), " ")})
-    known = counts.count()
     for part, name in (("head", "l"), ("tail", "r")):
-        cuts = lookup_join(cuts, counts.select("lang", F.col("phrase").alias(part), F.col("a").alias(name)), ["lang", part], "inner", lookup_rows=known)
+        cuts = lookup_join(cuts, counts.select("lang", F.col("phrase").alias(part), F.col("a").alias(name)), ["lang", part], "inner")
     exact = lambda c: F.col(c).cast("decimal(19,0)")
     cuts = cuts.withColumns({"twice": exact("a") * 2000000, "apart": exact("l") + exact("r")}).withColumn("score", F.expr("twice div apart"))
     weakest = F.min_by(F.struct("l", "r", "score"), F.struct("score", "k")).alias("cut")

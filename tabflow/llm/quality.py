@@ -78,14 +78,24 @@ def common_words(docs: DataFrame, text: str = "text", lang: str = "lang", per_la
     return sorted(r["word"] for r in counted.withColumn("rank", rank).where(F.col("rank") <= per_language).select("word").distinct().collect())
 
 
+def _word_counts(words: Column) -> Column:
+    """Each different word of an array with its number; sorted, equal words lie
+    side by side and are counted by where the next one starts."""
+
+    def counted(ordered: Column) -> Column:
+        places = F.transform(ordered, lambda w, i: i)
+        starts = F.filter(places, lambda i: ~F.get(ordered, i).eqNullSafe(F.get(ordered, i - 1)))
+        return let(starts, lambda s: F.transform(s, lambda at, i: F.struct(
+            F.get(ordered, at).alias("word"), (F.coalesce(F.get(s, i + 1), F.size(ordered)) - at).cast("double").alias("n"))))
+
+    return let(F.sort_array(words), counted)
+
+
 def _word_measures(words: Column, common_words: Sequence[str]) -> Column:
-    common = F.filter(words, lambda w: w.isin(*common_words))
-    counted = let(common, lambda c: F.transform(F.array_distinct(c), lambda w: F.struct(
-        w.alias("word"), (F.size(c) - F.size(F.array_remove(c, w))).cast("double").alias("n"))))
     return F.struct(
         F.size(words).cast("long").alias("n_words"),
         repeated_window_words(words).alias("n_repeat_words"),
-        counted.alias("common"),
+        _word_counts(F.filter(words, lambda w: w.isin(*common_words))).alias("common"),
     )
 
 
@@ -173,39 +183,49 @@ def _divergence(p: Column, q: Column) -> Column:
     return part(p) + part(q)
 
 
-def class_distance(measures: str, reference: Column) -> Column:
+def _distance(doubled: Column) -> Column:
+    return F.sqrt(F.greatest(F.lit(0.0), 0.5 * doubled))
+
+
+def class_distance(shares: Column, reference: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) between character-class shares."""
-    classes = F.col(measures)["classes"]
-    return let(F.greatest(F.aggregate(classes, F.lit(0.0), lambda a, x: a + x), F.lit(1.0)), lambda total: F.sqrt(F.greatest(F.lit(0.0), 0.5 * sum(
-        (_divergence(classes[i] / total, reference[i]) for i in range(len(CHARACTER_CLASSES))), F.lit(0.0)))))
+    return _distance(sum((_divergence(shares[i], reference[i]) for i in range(len(CHARACTER_CLASSES))), F.lit(0.0)))
 
 
-def word_distance(measures: str, shares: Column, everyday: Column) -> Column:
+def word_distance(found: Column, number: Column, everyday: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) between common-word shares, all other
-    words being one more bin; ``everyday`` is the sum of the reference's
-    shares. Words that the text lacks need no term of their own: each adds
-    just its share in the reference."""
-    m = F.col(measures)
-    n = F.greatest(m["n_words"], F.lit(1)).cast("double")
-    expected = lambda c: F.coalesce(F.element_at(shares, c["word"]), F.lit(0.0))
-    found = F.aggregate(m["common"], F.struct(F.lit(0.0).alias("d"), F.lit(0.0).alias("p"), F.lit(0.0).alias("q")), lambda a, c: F.struct(
-        (a["d"] + _divergence(c["n"] / n, expected(c))).alias("d"), (a["p"] + c["n"] / n).alias("p"), (a["q"] + expected(c)).alias("q")))
-    return let(found, lambda f: F.sqrt(F.greatest(F.lit(0.0), 0.5 * (
-        f["d"] + (everyday - f["q"]) + _divergence(F.greatest(1 - f["p"], F.lit(0.0)), F.greatest(1 - everyday, F.lit(0.0)))))))
+    words being one more bin. ``found`` holds the share ``p`` of each common word
+    of a text and its shares ``q`` in all references, of which ``number`` tells
+    the one to compare with; ``everyday`` is the sum of all shares there. Words
+    that the text lacks need no term of their own: each adds just its share in
+    the reference."""
+    expected = lambda c: F.coalesce(F.get(c["q"], number), F.lit(0.0))
+    sums = F.aggregate(found, F.struct(F.lit(0.0).alias("d"), F.lit(0.0).alias("p"), F.lit(0.0).alias("q")), lambda a, c: F.struct(
+        (a["d"] + _divergence(c["p"], expected(c))).alias("d"), (a["p"] + c["p"]).alias("p"), (a["q"] + expected(c)).alias("q")))
+    return let(sums, lambda f: _distance(
+        f["d"] + (everyday - f["q"]) + _divergence(F.greatest(1 - f["p"], F.lit(0.0)), F.greatest(1 - everyday, F.lit(0.0)))))
 
 
 def _with_divergence(measured: DataFrame, references: dict, max_class_distance: float, max_word_distance: float, short_text_slack: float) -> DataFrame:
     """Adds ``divergence``: the nearest reference's distances in parts of what
     is allowed. The references are one row of data, so the plan stays small
-    however many languages there are."""
+    however many languages there are, and each common word of a text is looked
+    up once for all of them."""
     if not references:
         return measured.withColumn("divergence", F.lit(0.0))
-    rows = [(classes, words, sum(words.values())) for classes, words in references.values()]
-    table = measured.sparkSession.createDataFrame([(rows,)], "refs array<struct<classes:array<double>,words:map<string,double>,everyday:double>>")
-    slack = short_text_slack / F.sqrt(F.greatest(F.col("m.n_words"), F.lit(1)))
-    near = F.transform("refs", lambda r: F.greatest(
-        class_distance("m", r["classes"]) / (max_class_distance + slack), word_distance("m", r["words"], r["everyday"]) / (max_word_distance + slack)))
-    return measured.crossJoin(F.broadcast(table)).withColumn("divergence", F.array_min(near)).drop("refs")
+    languages = [(classes, sum(words.values())) for classes, words in references.values()]
+    everywhere = sorted(set().union(*(words for _, words in references.values())))
+    shares = {w: [words.get(w, 0.0) for _, words in references.values()] for w in everywhere}
+    table = measured.sparkSession.createDataFrame([(languages, shares)], "refs array<struct<classes:array<double>,everyday:double>>, shares map<string,array<double>>")
+    n = F.greatest(F.col("m.n_words"), F.lit(1)).cast("double")
+    slack = short_text_slack / F.sqrt(n)
+    total = F.greatest(F.aggregate("m.classes", F.lit(0.0), lambda a, x: a + x), F.lit(1.0))
+    text = F.struct(
+        let(total, lambda t: F.transform("m.classes", lambda x: x / t)).alias("classes"),
+        F.transform("m.common", lambda c: F.struct((c["n"] / n).alias("p"), F.try_element_at("shares", c["word"]).alias("q"))).alias("common"))
+    near = let(text, lambda t: F.transform("refs", lambda r, i: F.greatest(
+        class_distance(t["classes"], r["classes"]) / (max_class_distance + slack), word_distance(t["common"], i, r["everyday"]) / (max_word_distance + slack))))
+    return measured.crossJoin(F.broadcast(table)).withColumn("divergence", F.array_min(near)).drop("refs", "shares")
 
 
 def judge_quality(

@@ -205,8 +205,10 @@ def test_jobs_accept_empty_tables(spark, tmp_path, job):
 
 @pytest.mark.parametrize("stage", [s for s in corpus_pipeline.STAGES if s[0] != "tokens"], ids=lambda s: s[0])
 def test_stages_keep_columns_whatever_their_names(spark, docs, stage):
-    names = ["id", "size", "copies", "target", "kept", "fingerprint", "component_id", "n", "key", "words", "count", "block", "held_out", "score"]
-    wide = docs.select("*", *[F.lit("x").alias(n) for n in names])
+    names = ["id", "size", "copies", "target", "kept", "fingerprint", "component_id", "n", "key", "words", "count", "block", "held_out", "score", "name",
+             "n_words", "base_failed", "divergence", "root", "node", "length", "each", "bound", "unnamed", "refs", "shares", "m", "k0", "group", "a.b"]
+    wide = docs.select("*", *[F.lit(f"own {n}").alias(n) for n in names])
     out = stage[1](spark, wide, "")
-    assert out.columns == wide.columns and out.where("doc_id < 60 and id = 'x' and score = 'x'").count() > 0
+    assert out.columns == wide.columns and out.where("doc_id < 60").count() > 0
+    assert out.select(*[f"`{n}`" for n in names]).distinct().collect() == [tuple(f"own {n}" for n in names)]
     assert stage[1](spark, wide.limit(0), "").count() == 0
