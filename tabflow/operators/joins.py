@@ -41,6 +41,13 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return 8 + sum(_type_bytes(f.dataType) for f in df.schema.fields)
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of all rows, with texts and binary values measured, in one scan."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    total = sum((F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)).cast("bigint") for c in texts), F.lit(estimated_row_bytes(df)))
+    return df.agg(F.sum(total)).first()[0] or 0
+
+
 def lookup_join(
     df: DataFrame,
     lookup: DataFrame,
@@ -52,17 +59,17 @@ def lookup_join(
     """Left (or inner) equi-join of ``df`` to ``lookup`` on ``keys``.
 
     Keeps ``df``'s column order, followed by the lookup's other columns.
-    NULL keys match nothing. The lookup is broadcast when its row count times
-    its estimated row size stays within ``max_broadcast_bytes``. ``lookup``
-    should be materialised (cached or checkpointed) since its rows are
-    counted first, unless the caller passes a known ``lookup_rows``.
+    NULL keys match nothing. The lookup is broadcast when its measured size
+    stays within ``max_broadcast_bytes``. ``lookup`` should be materialised
+    (cached or checkpointed) since it is measured first, unless the caller
+    passes a known ``lookup_rows``; texts then count as 20 bytes each.
     """
-    n = lookup.count() if lookup_rows is None else lookup_rows
+    size = measured_bytes(lookup) if lookup_rows is None else lookup_rows * estimated_row_bytes(lookup)
     extra = [c for c in lookup.columns if c not in keys]
     # Fresh key names: the lookup is often derived from ``df`` itself, and
     # shared column identities would make the join condition ambiguous.
     renamed = lookup.select(*[F.col(k).alias(f"__lk{i}") for i, k in enumerate(keys)], *extra)
-    right = F.broadcast(renamed) if n * estimated_row_bytes(lookup) <= max_broadcast_bytes else renamed
+    right = F.broadcast(renamed) if size <= max_broadcast_bytes else renamed
     cond = None
     for i, k in enumerate(keys):
         term = F.col(k) == F.col(f"__lk{i}")

@@ -9,10 +9,12 @@ a bucket of distinct scores.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.operators.prefix import exclusive_prefix_sums
+from tabflow.operators.prefix import exclusive_prefix_sums, group_prefix_sums
 from tabflow.session import materialize
 
 
@@ -131,6 +133,18 @@ def roc_auc(scored: DataFrame, label: str, score: str, num_bins: int = 0, name:
     )
 
 
+def roc_auc_by(scored: DataFrame, keys: Sequence[str], label: str, score: str, name: str = "auc") -> DataFrame:
+    """The exact area of ``roc_auc`` for each key tuple, all in one go."""
+    lab = F.col(label).cast("double")
+    known = scored.where(lab.isNotNull() & F.col(score).isNotNull()).groupBy(*keys, F.col(score).cast("double").alias("__s"))
+    levels = materialize(known.agg(F.count_if(lab == 1).alias("pos"), F.count_if(lab == 0).alias("neg")))
+    exact = lambda c: c.cast("decimal(38,0)")
+    won = F.sum(exact(F.col("pos")) * exact(2 * F.col("neg_before") + F.col("neg")))
+    pairs = exact(F.sum("pos")) * exact(F.sum("neg"))
+    return group_prefix_sums(levels, keys, "__s", ["neg"]).groupBy(*keys).agg(
+        F.when(pairs > 0, won.cast("double") / (2 * pairs.cast("double"))).alias(name))
+
+
 def calibration(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """Per decile of ``probability``: rows, its mean, least and greatest value,
     and the share of rows with label 1.

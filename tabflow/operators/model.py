@@ -11,7 +11,9 @@ are reported by ``unscorable_rows`` rather than dropped silently.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import is_nan_or_null
-from tabflow.session import checkpoint_root
+from tabflow.operators.copies import written_out
+from tabflow.session import checkpoint_root, materialize
 
 
 @dataclass(frozen=True)
@@ -73,9 +76,10 @@ def assembler(spec: ModelSpec, on_invalid: str = "skip") -> VectorAssembler:
     return VectorAssembler(inputCols=spec.vec_cols + list(spec.numeric), outputCol="features", handleInvalid=on_invalid)
 
 
-#: Partitions of a training input; raise it with the data, knowing that the
-#: fitted forest depends on it.
-TRAINING_PARTITIONS = 8
+#: Training rows of one partition. A small table still gets the fewest
+#: partitions, so that a fit uses several cores.
+TRAINING_ROWS = 100_000
+FEWEST_PARTITIONS = 8
 # Execution settings of the forest, separate from what it learns: a larger
 # histogram budget lets each pass over the data grow more nodes at once, and
 # cached node ids avoid shipping the growing trees to every task.
@@ -87,13 +91,21 @@ def forest(spec: ModelSpec) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol=spec.label, featuresCol="features", **{**FOREST_EXECUTION, **spec.forest})
 
 
-def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
-    """Deal the rows by their content into ``partitions`` sorted partitions.
+def spread(df: DataFrame, rows_per_partition: int = TRAINING_ROWS) -> DataFrame:
+    """Deal the rows by their content into sorted partitions, as many as their
+    number asks for.
 
-    The forest draws its samples partition by partition, so the same rows
-    must lie in the same places for the same model to come out, whatever the
-    number of cores or input files."""
-    return df.repartition(partitions, F.xxhash64(*df.columns)).sortWithinPartitions(*df.columns)
+    The forest draws its samples partition by partition, so the same rows must
+    lie in the same places for the same model to come out, whatever the number
+    of cores or input files. Equal rows are counted first and then numbered,
+    and the number takes part in the dealing: copies spread evenly, and a row
+    that makes up a third of the table never lands in one task.
+    """
+    counted = materialize(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies")))
+    rows = counted.agg(F.sum("__copies")).first()[0] or 0
+    partitions = max(FEWEST_PARTITIONS, math.ceil(rows / rows_per_partition))
+    dealt = written_out(counted, "__copies", "__copy").repartition(partitions, F.xxhash64("__copy", *df.columns))
+    return dealt.select(*df.columns).sortWithinPartitions(*df.columns)
 
 
 def encoding_pipeline(spec: ModelSpec) -> Pipeline:
@@ -146,23 +158,30 @@ def require_valid(features: DataFrame, spec: ModelSpec) -> None:
         raise InvalidTrainingInput(f"training input rejected: {detail}")
 
 
-def fit_model(features: DataFrame, spec: ModelSpec, validate: bool = True) -> PipelineModel:
-    """Validate, then fit indexer, encoder, assembler and forest.
+def fit_models(features: DataFrame, specs: Sequence[ModelSpec], validate: bool = True) -> list[PipelineModel]:
+    """Validate, then fit indexer, encoder, assembler and forest for each spec.
 
-    The prepared input is spread over all task slots and persisted while
-    fitting: the indexer, the split finder and every level of the forest
-    read it. Forest checkpoints go to the session's shared folder.
+    The specs differ in their forest settings only. The prepared input is dealt
+    out once and persisted while fitting: the indexer, the split finder and
+    every level of every forest read it. The fits run together, so one fills the
+    cores that another leaves idle. Forest checkpoints go to the shared folder.
     """
     if validate:
-        require_valid(features, spec)
+        require_valid(features, specs[0])
     checkpoint_root(features.sparkSession)
-    prepared = spread(blank_categories_to_null(features, spec.categorical)).persist()
+    prepared = spread(blank_categories_to_null(features, specs[0].categorical)).persist()
     try:
-        return model_pipeline(spec).fit(prepared)
+        with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+            return list(pool.map(lambda spec: model_pipeline(spec).fit(prepared), specs))
     finally:
         prepared.unpersist()
 
 
+def fit_model(features: DataFrame, spec: ModelSpec, validate: bool = True) -> PipelineModel:
+    """``fit_models`` for a single spec."""
+    return fit_models(features, [spec], validate)[0]
+
+
 def score(model: PipelineModel, features: DataFrame, spec: ModelSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Class-1 probability and a 0/1 prediction (1.0 when above 0.5).
 

@@ -2,10 +2,9 @@
 
 Approximate medians use Spark's ``percentile_approx`` sketch: each task keeps
 a bounded summary per group and summaries merge after the shuffle, so memory
-does not grow with the group size. Exact lower medians per group use
-``percentile_disc``, whose buffer maps each distinct value to its count; the
-exact median of a whole table counts distinct values in a shuffle and finds
-the middle by a distributed running sum, so no task holds them all. NaN is treated as missing for every quantile.
+does not grow with the group size. Exact lower medians count distinct values in a
+shuffle and find the middle by distributed running sums, so no task holds all
+values of a table or a group. NaN is treated as missing for every quantile.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import is_missing, nan_to_null
-from tabflow.operators.prefix import exclusive_prefix_sums
+from tabflow.operators.prefix import exclusive_prefix_sums, group_prefix_sums
 from tabflow.session import materialize
 
 DEFAULT_ACCURACY = 10000
@@ -34,16 +33,21 @@ def group_median(
     """One row per distinct key tuple (NULL is its own key value) with the
     lower median of ``col``; NULL when the group has no known value."""
     value = nan_to_null(F.col(col).cast("double"))
+    values = df.select(*keys, value.alias("__v"))
     if exact:
-        med = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY __v)")
-    else:
-        accuracy = DEFAULT_ACCURACY if rel_error is None else max(1, int(math.ceil(1.0 / rel_error)))
-        med = F.percentile_approx(F.col("__v"), F.lit(0.5), F.lit(accuracy))
-    return (
-        df.select(*keys, value.alias("__v"))
-        .groupBy(*keys)
-        .agg(med.cast("double").alias(name))
-    )
+        return _exact_group_medians(values, keys, name)
+    accuracy = DEFAULT_ACCURACY if rel_error is None else max(1, int(math.ceil(1.0 / rel_error)))
+    med = F.percentile_approx(F.col("__v"), F.lit(0.5), F.lit(accuracy))
+    return values.groupBy(*keys).agg(med.cast("double").alias(name))
+
+
+def _exact_group_medians(values: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Lower median of ``__v`` per key tuple: the smallest value up to which
+    half of the group's known values lie."""
+    known = F.count("__v").alias("__n")  # 0 for the row that stands for missing values
+    counts = materialize(values.groupBy(*keys, "__v").agg(known))
+    reached = 2 * (F.col("__n_before") + F.col("__n")) >= F.col("__n_total")
+    return group_prefix_sums(counts, keys, "__v", ["__n"]).groupBy(*keys).agg(F.min(F.when(reached, F.col("__v"))).alias(name))
 
 
 def table_median(

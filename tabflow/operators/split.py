@@ -27,6 +27,13 @@ def key_hash_split(df: DataFrame, key: str, seed: int = 42, train_fraction: floa
     return df.withColumn(name, key_hash_side(key, seed, train_fraction))
 
 
+def key_fold(key: str | Column, folds: int, seed: int = 42) -> Column:
+    """A number from 0 to ``folds`` - 1 that depends on the key only, so all
+    rows of a key share a fold."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(F.lit(f"fold {seed}"), key), F.lit(folds)).cast("int")
+
+
 def random_side(seed: int = 42, validation_fraction: float = 0.2) -> Column:
     """'validation' with probability ``validation_fraction``, else 'train'."""
     return F.when(F.rand(seed) < F.lit(validation_fraction), F.lit("validation")).otherwise(F.lit("train"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.columns import bucketize, extract_token, prefix_category, recode
 from tabflow.operators import metrics as M
 from tabflow.operators import profile as P
+from tabflow.operators.drift import distribution_distances
 from tabflow.operators.features import engineer_features, family_size, title
 from tabflow.operators.impute import Imputation, fit_imputation, load_imputation
 from tabflow.operators.model import (
@@ -233,6 +234,13 @@ def engineer_features_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of the unlabelled passengers lies from the
+    labelled ones that the forest learns from."""
+    labelled, unlabelled = (f(spark, data_dir, exact=True) for f in (labelled_features, unlabelled_features))
+    return distribution_distances(labelled, unlabelled, MODEL_SPEC.categorical, MODEL_SPEC.numeric)
+
+
 def unscorable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled rows that cannot be scored, with the numeric features that
     stay NULL or NaN after imputation."""

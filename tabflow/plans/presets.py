@@ -33,9 +33,9 @@ DECK_DEFAULT = "Unknown"
 CATEGORICAL_FEATURES = ["Sex", "Embarked", "Title", "AgeGroup", "FareGroup", "Deck"]
 NUMERIC_FEATURES = ["Pclass", "Age", "SibSp", "Parch", "Fare", "FamilySize", "IsAlone"]
 
-# Random forest settings, and the seeded 80/20 split.
+# Random forest settings, the depths to choose from, and the split's seed.
 FOREST_PARAMS = {"numTrees": 100, "maxDepth": 10, "maxBins": 32, "seed": 42}
-SPLIT_WEIGHTS = (0.8, 0.2)
+DEPTHS = (5, 10, 15)
 SPLIT_SEED = 42
 
 # Ten-year bands for the age profile.

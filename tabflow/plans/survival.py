@@ -4,6 +4,7 @@ end-to-end workflow and the profiling report that precedes it."""
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,13 @@ from tabflow.functions.columns import is_missing, pct
 from tabflow.operators import metrics as M
 from tabflow.operators import profile as P
 from tabflow.operators.features import engineer_features, family_size
+from tabflow.operators.importance import permutation_importance
 from tabflow.operators.split import key_hash_side
 from tabflow.plans import passengers as Q
 from tabflow.plans.fitted import memo
-from tabflow.plans.presets import AGE_BAND_WIDTH, SPLIT_SEED
+from tabflow.plans.presets import AGE_BAND_WIDTH, DEPTHS, SPLIT_SEED
 from tabflow.operators.impute import fit_imputation
-from tabflow.plans.workflow import Holdout, evaluate_on, holdout, keyed_sides, refit, run_workflow, score_and_report
+from tabflow.plans.workflow import Holdout, cross_validate, evaluate_on, holdout, keyed_sides, refit, run_workflow, score_and_report
 from tabflow.session import materialize, output_path, stored
 from tabflow.sources.csv import read_csv
 from tabflow.sources.manifests import KIND_RECORD, classify_lines
@@ -102,6 +104,22 @@ def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.calibration(holdout_run(spark, data_dir).scored, SPEC.label, "p_survived")
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much ROC area the holdout loses when one feature is shuffled."""
+    _, validation = keyed_sides(Q.labelled_features(spark, data_dir), MODEL_SPEC, SPEC.id_col, seed=SPLIT_SEED)
+    return permutation_importance(holdout_run(spark, data_dir).model, validation, MODEL_SPEC, SPLIT_SEED)
+
+
+def tune_forest_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean ROC area over three folds for each maximum depth, and which depth
+    to choose: the best one, or the smallest of equally good ones."""
+    specs = {depth: replace(MODEL_SPEC, forest={**MODEL_SPEC.forest, "maxDepth": depth}) for depth in DEPTHS}
+    areas = cross_validate(Q.labelled_features(spark, data_dir), specs, SPEC.id_col, seed=SPLIT_SEED)
+    means = {r[0]: r[1] for r in areas.groupBy("setting").agg(F.avg("auc")).collect()}
+    best = min(DEPTHS, key=lambda depth: (-(means[depth] or 0), depth))
+    return spark.createDataFrame([(d, means[d], d == best) for d in DEPTHS], "max_depth int, mean_auc double, chosen boolean")
+
+
 def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 probability and prediction for every scorable unlabelled row;
     the others are reported by ``score_and_report``."""
@@ -136,7 +154,7 @@ def retrain_with_landed_records(spark: SparkSession, data_dir: str) -> DataFrame
     on the labelled table plus the labelled records of landed manifests.
 
     Both are scored on the same rows: the validation side of the keyed split
-    of the labelled table. Every landed record is trained on. Each training set learns its own imputation
+    of the labelled table, less passengers who have a landed record too. Every landed record is trained on. Each training set learns its own imputation
     statistics (the first from the labelled table, as the holdout job does,
     the second from the labelled table and the landed records), and the two
     fits run together. One row per training set.
@@ -150,7 +168,9 @@ def retrain_with_landed_records(spark: SparkSession, data_dir: str) -> DataFrame
         train, _ = keyed_sides(features, MODEL_SPEC, SPEC.id_col, seed=SPLIT_SEED)
         if added is not None:
             train = train.unionByName(engineer_features(added, imputation, SPEC, keep_id=True).select(*train.columns))
-        own_labelled = engineer_features(labelled, imputation, SPEC, keep_id=True)
+        # Passengers with landed records are trained on, so they cannot validate.
+        unseen = labelled.join(landed.select(F.col(SPEC.id_col).alias("__landed")), F.col(SPEC.id_col) == F.col("__landed"), "left_anti")
+        own_labelled = engineer_features(unseen, imputation, SPEC, keep_id=True)
         _, validation = keyed_sides(own_labelled, MODEL_SPEC, SPEC.id_col, seed=SPLIT_SEED)
         held = evaluate_on(train, validation, MODEL_SPEC, SPEC.id_col)
         rows = train.count()

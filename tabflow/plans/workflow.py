@@ -14,14 +14,15 @@ import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.operators import metrics as M
-from tabflow.operators.model import ModelSpec, fit_model, require_valid, score, unscorable_rows
-from tabflow.operators.split import key_hash_side
+from tabflow.operators.model import ModelSpec, fit_model, fit_models, require_valid, score, unscorable_rows
+from tabflow.operators.split import key_fold, key_hash_side
 from tabflow.session import stored
 from tabflow.sources.csv import write_csv
 
@@ -97,6 +98,24 @@ def holdout(features: DataFrame, spec: ModelSpec, key: str, seed: int = 42, trai
     return evaluate_on(train, validation, spec, key)
 
 
+def cross_validate(features: DataFrame, specs: dict[int, ModelSpec], key: str, folds: int = 3, seed: int = 42) -> DataFrame:
+    """``setting``, ``fold`` and ``auc`` for each of ``specs`` (by setting) and
+    each fold: the fold's rows are scored by a forest fitted on all others.
+
+    Folds go by the key, so no copy of a scored row is trained on. The settings
+    of one fold are fitted together on the same prepared rows.
+    """
+    usable = stored(scorable(features, next(iter(specs.values()))).withColumn("__fold", key_fold(key, folds, seed)), "cross_validate", "rows")
+    scored = []
+    for fold in range(folds):
+        rows = usable.drop("__fold")
+        models = fit_models(rows.where(usable["__fold"] != fold), list(specs.values()))
+        for (setting, spec), model in zip(specs.items(), models):
+            found = score(model, rows.where(usable["__fold"] == fold), spec, keep=[spec.label])
+            scored.append(found.select(F.lit(setting).alias("setting"), F.lit(fold).alias("fold"), F.col(spec.label).alias("label"), "p_survived"))
+    return M.roc_auc_by(reduce(DataFrame.unionByName, scored), ["setting", "fold"], "label", "p_survived")
+
+
 def refit(features: DataFrame, spec: ModelSpec, validate: bool = True) -> PipelineModel:
     """Validate, then fit on every labelled row."""
     return fit_model(features, spec, validate=validate)

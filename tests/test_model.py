@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from tabflow.operators import metrics as M
+from tabflow.operators.importance import in_random_order, permutation_importance
 from tabflow.operators.model import (
     InvalidTrainingInput,
     ModelSpec,
@@ -17,6 +21,7 @@ from tabflow.operators.model import (
 )
 from tabflow.plans import passengers as Q
 from tabflow.plans import survival as S
+from tabflow.plans.workflow import cross_validate
 
 SMALL_FOREST = {"numTrees": 5, "maxDepth": 4, "maxBins": 32, "seed": 42}
 
@@ -235,3 +240,35 @@ def test_holdout_can_learn_statistics_from_the_training_side_only(spark, data_di
     assert validation_ids <= {r.PassengerId for r in sides if r.s == "validation"}
     with pytest.raises(ValueError):
         S.holdout_run(spark, data, statistics_from="scored")
+
+
+def test_every_value_is_handed_round_once(spark):
+    rows = [(i % 7, float(i % 3)) for i in range(101)]
+    df = spark.createDataFrame(rows, "a int, b double")
+    one, other = (sorted(map(tuple, in_random_order(d, 42, "i").collect()), key=lambda r: r[2]) for d in (df.coalesce(1), df.repartition(4)))
+    assert one == other and [r[2] for r in one] == list(range(101)) and sorted(r[:2] for r in one) == sorted(rows)
+    assert [r[:2] for r in one] != sorted(rows)
+
+
+def test_importance_sees_what_the_forest_uses(spark):
+    rng = random.Random(4)
+    rows = [(i, y, rng.choice("ab"), "same", float(y) + rng.random(), rng.random()) for i in range(400) for y in [rng.randint(0, 1)]]
+    df = spark.createDataFrame(rows, "id long, y int, noise string, one string, signal double, more double")
+    spec = ModelSpec(categorical=("noise", "one"), numeric=("signal", "more"), label="y", forest={"numTrees": 5, "maxDepth": 3, "seed": 1})
+    model = fit_model(df.where("id < 250"), spec)
+    held = df.where("id >= 250")
+    got = {r.feature: r for r in permutation_importance(model, held, spec).collect()}
+    auc = M.roc_auc(score(model, held, spec, keep=["y"]), "y", "p_survived").first().auc
+    assert all(r.auc == pytest.approx(auc) for r in got.values()) and auc > 0.9
+    assert got["one"].auc_drop == 0 and got["signal"].auc_drop > 0.3 and abs(got["more"].auc_drop) < 0.1
+
+
+def test_cross_validation_scores_every_row_once_and_never_trains_on_copies(spark):
+    rng = random.Random(6)
+    # The label is random for each key and copied with it: only leaked copies could tell it.
+    keys = [(k, rng.randint(0, 1), rng.random()) for k in range(150)]
+    df = spark.createDataFrame([(k, y, "c", x) for k, y, x in keys for _ in range(3)], "id long, y int, c string, x double")
+    specs = {d: ModelSpec(categorical=("c",), numeric=("x",), label="y", forest={"numTrees": 5, "maxDepth": d, "seed": 1}) for d in (2, 8)}
+    got = cross_validate(df, specs, "id").collect()
+    assert sorted((r.setting, r.fold) for r in got) == [(d, f) for d in (2, 8) for f in range(3)]
+    assert all(0.2 < r.auc < 0.8 for r in got)
