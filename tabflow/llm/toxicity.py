@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -72,14 +73,16 @@ def maximal_segments(hits: Sequence[tuple[int, float]], other: float) -> list[tu
     return [(a, b, end - start) for (a, b), start, end in zip(span, before, after)]
 
 
-def word_log_odds(labelled: DataFrame, text: str, toxic: str, prior_share: float = 0.05, min_z: float = 3.0, min_score: float = 2.0, max_words: int = 50_000) -> pd.DataFrame:
+def word_log_odds(labelled: DataFrame, text: str, toxic: str, prior_share: float = 0.05, min_z: float = 3.0, min_score: float = 2.0, chance_words: int = 100) -> pd.DataFrame:
     """``word``, log-odds ``score`` and its share ``p`` in other texts.
 
     The prior is the distribution of all texts' words, weighing
     ``prior_share`` of them. A text counts each word once, so a long text or a repeated word weighs no
     more than others. Words need a z-score of ``min_z`` and, so that everyday
-    words with a slight lean stay out, a log-odds of ``min_score``; the ``max_words`` most
-    significant are kept, which bounds the model.
+    words with a slight lean stay out, a log-odds of ``min_score``. The more
+    different words there are, the more of them stand out by chance, so the
+    z-score asked for rises until about ``chance_words`` such words are left.
+    Every word beyond it is kept.
     """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,7 +96,7 @@ def word_log_odds(labelled: DataFrame, text: str, toxic: str, prior_share: float
     rows = labelled.where(F.col(toxic).isin(0, 1)).select(utf8(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
     side = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0)).cast("double")
     words = rows.mapInPandas(counted, "word string, toxic int, n long").groupBy("word").agg(side(1).alias("a"), side(0).alias("b")).persist()
-    a, b = words.agg(F.sum("a"), F.sum("b")).first()
+    a, b, different = words.agg(F.sum("a"), F.sum("b"), F.count("*")).first()
     if not a or not b:
         words.unpersist()
         return pd.DataFrame({"word": [], "score": [], "p": []})
@@ -102,7 +105,8 @@ def word_log_odds(labelled: DataFrame, text: str, toxic: str, prior_share: float
     x, y = F.col("a") + expected, F.col("b") + expected
     score = F.log(x / (a + prior - x)) - F.log(y / (b + prior - y))
     scored = words.select("word", score.alias("score"), (y / (b + prior)).alias("p"), (score / F.sqrt(1 / x + 1 / y)).alias("z"))
-    kept = scored.where((F.col("z") >= min_z) & (F.col("score") >= min_score)).orderBy(F.desc("z"), "word").limit(max_words).select("word", "score", "p").toPandas()
+    firm = max(min_z, NormalDist().inv_cdf(1 - min(0.5, chance_words / different)))
+    kept = scored.where((F.col("z") >= firm) & (F.col("score") >= min_score)).orderBy(F.desc("z"), "word").select("word", "score", "p").toPandas()
     words.unpersist()
     return kept
 

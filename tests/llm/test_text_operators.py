@@ -212,3 +212,16 @@ def test_stages_keep_columns_whatever_their_names(spark, docs, stage):
     assert out.columns == wide.columns and out.where("doc_id < 60").count() > 0
     assert out.select(*[f"`{n}`" for n in names]).distinct().collect() == [tuple(f"own {n}" for n in names)]
     assert stage[1](spark, wide.limit(0), "").count() == 0
+
+
+def test_more_words_ask_for_more_significance(spark):
+    """Of very many words that say nothing, only a few pass; a telling one does."""
+    r = random.Random(12)
+    rows = []
+    for i in range(1500):
+        toxic = i % 5 == 0
+        rows.append((" ".join(f"w{r.randrange(4000)}" for _ in range(60)) + (" vile" if toxic else ""), int(toxic)))
+    df = spark.createDataFrame(rows, "text string, toxic int")
+    kept = [len(toxicity.word_log_odds(df, "text", "toxic", min_z=0, min_score=0, chance_words=n)) for n in (1, 400)]
+    assert kept[0] < 10 < 100 < kept[1] < 800
+    assert "vile" in set(toxicity.word_log_odds(df, "text", "toxic", chance_words=1)["word"])
