@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabflow.functions.columns import is_missing, is_nan_or_null, pct
+from tabflow.functions.columns import in_set, is_missing, pct
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -294,11 +294,6 @@ def top_groups(df: DataFrame, by: str, keys: Sequence[str], k: int = 1) -> DataF
     return df.orderBy(F.col(by).desc(), *sort_keys(keys)).limit(k)
 
 
-def count_where(df: DataFrame, predicate: Column, name: str = "count") -> DataFrame:
-    """Number of rows where the predicate is true (NULL counts as false)."""
-    return df.agg(F.count_if(F.coalesce(predicate, F.lit(False))).alias(name))
-
-
 def matching_rows(df: DataFrame, equals: Mapping[str, object], any_of: Mapping[str, Sequence] | None = None) -> DataFrame:
     """Rows where every ``equals`` column equals its value and every
     ``any_of`` column is one of its values. A NULL fails every test."""
@@ -306,18 +301,10 @@ def matching_rows(df: DataFrame, equals: Mapping[str, object], any_of: Mapping[s
     for name, value in equals.items():
         cond = cond & (F.col(name) == F.lit(value))
     for name, values in (any_of or {}).items():
-        cond = cond & F.col(name).isin(list(values))
+        cond = cond & in_set(name, values)
     return df.filter(cond)
 
 
-def numeric_nan_or_null(cols: Sequence[str]) -> Column:
-    """True when any of the numeric columns is NULL or NaN."""
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | is_nan_or_null(F.col(c).cast("double"))
-    return cond
-
-
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` value with two or more rows: ``records``,
     ``versions`` (distinct rows), ``exact_copies``, ``changed_copies`` and

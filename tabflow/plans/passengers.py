@@ -8,7 +8,6 @@ the unlabelled table is only ever transformed.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +19,6 @@ from tabflow.operators.features import engineer_features, family_size, title
 from tabflow.operators.impute import Imputation, fit_imputation, load_imputation
 from tabflow.operators.model import (
     ModelSpec,
-    assembler,
     blank_categories_to_null,
     encoding_pipeline,
     validation_checks,
@@ -42,6 +40,7 @@ from tabflow.plans.presets import (
     TITLE_PATTERN,
     TITLE_RECODE,
 )
+from tabflow.plans.workflow import scorable
 from tabflow.session import output_path, work_path
 from tabflow.sources.csv import read_csv, write_csv
 from tabflow.sources.tables import LABELLED_PASSENGERS, labelled_passengers, unlabelled_passengers
@@ -304,42 +303,40 @@ def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _encoded_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fitted_encoding(spark, data_dir)
+def _indexed_unlabelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]:
+    """Unlabelled features with the index of every category, and how many known
+    values each category has; an unseen, empty or NULL value has that number as
+    its index and takes no slot."""
+    learned = fitted_encoding(spark, data_dir).stages[0]
     features = blank_categories_to_null(unlabelled_features(spark, data_dir, exact=True), MODEL_SPEC.categorical)
-    return model.transform(features)
+    return learned.transform(features), [len(labels) for labels in learned.labelsArray]
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (passenger, categorical column) with a known value: its
     one-hot slot and the block width; unseen, empty or NULL values give no
     row (all zeros)."""
-    encoded = _encoded_unlabelled(spark, data_dir)
-    blocks = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), vector_to_array(F.col(v)).alias("arr"))
-        for c, v in zip(MODEL_SPEC.categorical, MODEL_SPEC.vec_cols)
+    indexed, widths = _indexed_unlabelled(spark, data_dir)
+    slots = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(i).cast("int").alias("slot"), F.lit(width).alias("width"))
+        for c, i, width in zip(MODEL_SPEC.categorical, MODEL_SPEC.index_cols, widths)
     ])
-    return (
-        encoded.select(SPEC.id_col, F.inline(blocks))
-        .select(
-            SPEC.id_col,
-            "column_name",
-            (F.array_position(F.col("arr"), F.lit(1.0)) - 1).cast("int").alias("slot"),
-            F.size("arr").cast("int").alias("width"),
-        )
-        .filter(F.col("slot") >= 0)
-    )
+    return indexed.select(SPEC.id_col, F.inline(slots)).where("slot < width")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-zero entries of each scorable passenger's feature vector."""
-    encoded = _encoded_unlabelled(spark, data_dir)
-    vectors = assembler(MODEL_SPEC, on_invalid="skip").transform(encoded)
-    return (
-        vectors.select(SPEC.id_col, F.posexplode(vector_to_array(F.col("features"))).alias("position", "value"))
-        .filter(F.col("value") != 0)
-        .select(SPEC.id_col, F.col("position").cast("int").alias("position"), "value")
-    )
+    """Non-zero entries of each scorable passenger's feature vector: one-hot
+    blocks in feature order, then the numeric features. They follow from the
+    category indices, so no vector is ever written out in full."""
+    indexed, widths = _indexed_unlabelled(spark, data_dir)
+    entry = lambda place, value: F.struct(place.cast("int").alias("position"), value.cast("double").alias("value"))
+    known = [
+        F.when(F.col(i) < width, entry(F.col(i) + sum(widths[:n]), F.lit(1.0)))
+        for n, (i, width) in enumerate(zip(MODEL_SPEC.index_cols, widths))
+    ]
+    numbers = [entry(F.lit(sum(widths) + n), F.col(c)) for n, c in enumerate(MODEL_SPEC.numeric)]
+    entries = F.filter(F.array(*known, *numbers), lambda e: e.isNotNull() & (e["value"] != 0))
+    return scorable(indexed, MODEL_SPEC).select(SPEC.id_col, F.inline(entries))
 
 
 # ---------------------------------------------------------------- profiles
