@@ -13,7 +13,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
+from itertools import chain, count
 from math import ceil
 
 import numpy as np
@@ -49,11 +49,15 @@ NOTICES: dict[str, Sequence[str]] = {
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
         "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     ),
+    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.",),
+    "LGPL-2.1": ("This work is licensed under the GNU Lesser General Public License, version 2.1.",),
     "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License, Version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
+    "Zlib": ("Licensed under the zlib License.",),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
@@ -67,6 +71,8 @@ NOTICES: dict[str, Sequence[str]] = {
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 }
+#: Words that make another licence of nearly the same notice.
+VARIANTS = frozenset(("affero", "lesser", "noncommercial", "noderivatives", "sharealike", "nc", "nd", "sa"))
 WORD = re.compile(r"[^\W_]+")
 PARAGRAPH = re.compile(r"\n[ \t\r]*\n")
 #: Windows compared at once; bounds the memory that a very long text takes.
@@ -88,6 +94,12 @@ def bigrams(text: str, most: float = float("inf")) -> set[tuple[str, str]]:
     return found
 
 
+def same_variant(template: set[str], text: set[str]) -> bool:
+    """Whether a text has all version numbers of a template, and the same
+    variant words."""
+    return {w for w in template if w.isdigit()} <= text and template & VARIANTS == text & VARIANTS
+
+
 class Templates:
     """Licence templates sorted by their number of bigrams."""
 
@@ -95,6 +107,7 @@ class Templates:
         self.min_dice = min_dice
         self.rows = sorted(((len(b), name, b) for name, texts in notices.items() for t in texts if (b := bigrams(t.lower()))), key=lambda row: row[:2])
         self.sizes = [size for size, _, _ in self.rows]
+        self.words = [set(chain.from_iterable(b)) for _, _, b in self.rows]
         self.most = self.sizes[-1] * (2 - min_dice) / min_dice if self.rows else 0
         # Template words get the lowest numbers, so a small table tells which pairs of them are template bigrams.
         pairs = sorted(set().union(*(b for _, _, b in self.rows)))
@@ -112,9 +125,11 @@ class Templates:
         own = bigrams(text, self.most)
         room = (2 - self.min_dice) / self.min_dice
         near = self.rows[bisect_left(self.sizes, len(own) / room):bisect_right(self.sizes, len(own) * room)] if own else []
-        scored = [(-2 * len(own & b) / (len(own) + size), name) for size, name, b in near]
-        top = min(scored, default=(0.0, ""))
-        return (-top[0], top[1]) if -top[0] >= self.min_dice else None
+        scored = [(2 * len(own & b) / (len(own) + size), name, b) for size, name, b in near]
+        words = set(chain.from_iterable(own))
+        fitting = [(-dice, name) for dice, name, b in scored if dice >= self.min_dice and same_variant(set(chain.from_iterable(b)), words)]
+        top = min(fitting, default=None)
+        return top and (-top[0], top[1])
 
     def within(self, text: str) -> dict[str, float]:
         """Licences whose notices stand anywhere among a lower-case text's
@@ -148,11 +163,12 @@ class Templates:
                 dice = (2 * shared.cumsum(axis=1) / (new.cumsum(axis=1) + size))[:, size - 1:]
                 best = dice.argmax(axis=1)
                 top = dice[np.arange(len(dice)), best]
-                windows += [(-d, name, a, a + size + b) for d, a, b in zip(top.tolist(), start[:, 0].tolist(), best.tolist()) if d >= self.min_dice]
+                windows += [(-d, name, a, a + size + b, row) for d, a, b in zip(top.tolist(), start[:, 0].tolist(), best.tolist()) if d >= self.min_dice]
         found: dict[str, float] = {}
         taken = np.zeros(len(words) + 1, dtype=bool)
-        for dice, name, start, end in sorted(windows):
-            if not taken[start:end].any():
+        spelled = list(numbers) if windows else []
+        for dice, name, start, end, row in sorted(windows):
+            if not taken[start:end].any() and same_variant(self.words[row], {spelled[w] for w in words[start:end + 1].tolist()}):
                 taken[start:end] = True
                 found.setdefault(name, -dice)
         return found

@@ -225,3 +225,15 @@ def test_more_words_ask_for_more_significance(spark):
     kept = [len(toxicity.word_log_odds(df, "text", "toxic", min_z=0, min_score=0, chance_words=n)) for n in (1, 400)]
     assert kept[0] < 10 < 100 < kept[1] < 800
     assert "vile" in set(toxicity.word_log_odds(df, "text", "toxic", chance_words=1)["word"])
+
+
+def test_licences_of_nearly_equal_notices_are_told_apart():
+    gnu, cc = "This work is licensed under the GNU {}General Public License, version {}.", "This work is licensed under a Creative Commons Attribution{} {} International License."
+    notices = {gnu.format("", "3"): "GPL-3.0", gnu.format("", "2"): "GPL-2.0", gnu.format("Affero ", "3"): "AGPL-3.0", gnu.format("Lesser ", "2.1"): "LGPL-2.1",
+               gnu.format("Lesser ", "3"): "LGPL-3.0", cc.format("", "4.0"): "CC-BY-4.0", cc.format("", "3.0"): None, cc.format("-NoDerivatives", "4.0"): None,
+               cc.format("-NonCommercial-ShareAlike", "4.0"): None, cc.format("-ShareAlike", "4.0"): "CC-BY-SA-4.0", "Licensed under the BSD 2-Clause License.": "BSD-2-Clause",
+               "Licensed under the BSD 3-Clause License.": "BSD-3-Clause", "Licensed under the zlib License.": "Zlib"}
+    templates = licences.Templates(licences.NOTICES, 0.8)
+    for notice, name in notices.items():
+        for text in (notice, f"Some words before it. {notice} And quite a few more words behind it."):
+            assert set(templates.scan(text)) == ({name} if name else set()), text
