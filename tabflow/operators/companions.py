@@ -1,10 +1,14 @@
-"""What is known about the others in somebody's group."""
+"""Who belongs together, and what is known about the others in a group."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.operators.components import connected_components
 from tabflow.operators.copies import written_out
 from tabflow.operators.joins import lookup_join
 from tabflow.session import materialize
@@ -35,3 +39,24 @@ def others_outcome(labelled: DataFrame, unlabelled: DataFrame, group: str, key:
         F.inline(F.array(F.struct(F.lit("labelled").alias("side"), F.col("__a").alias("__times")), F.struct(F.lit("unlabelled").alias("side"), F.col("__b").alias("__times")))))
     # Equal rows have equal results, so they were counted and are written out again.
     return written_out(found.where("__times > 0"), "__times", "__copy").select("side", key, group, "party_size", "others_known", "others_rate")
+
+
+def linked_groups(df: DataFrame, key: str, links: Sequence[Sequence[Column]]) -> DataFrame:
+    """``key``, ``group_id`` and ``group_size`` for every different key of ``df``.
+
+    Two keys are linked when a row of each has the same values in one of the
+    ``links``; a NULL among them links nobody. A group is everyone who can be
+    reached over such links, and its id is the smallest key in it. Keys with the
+    same values are tied to the smallest of them, never to each other, so a
+    value that a third of the rows share costs one link a key.
+    """
+    ties = []
+    for columns in links:
+        names = [f"__v{i}" for i in range(len(columns))]
+        shared = df.select(F.col(key).alias("a"), *[c.alias(n) for c, n in zip(columns, names)]).dropna(subset=names).distinct()
+        smallest = materialize(shared.groupBy(*names).agg(F.min("a").alias("b"), F.max("a").alias("__most")).where("b < __most").drop("__most"))
+        ties.append(lookup_join(shared, smallest, names, "inner").select("a", "b"))
+    roots = materialize(connected_components(reduce(DataFrame.union, ties)))
+    members = df.select(key).distinct().join(roots, F.col(key) == F.col("node"), "left").select(key, F.coalesce("root", key).alias("group_id"))
+    sizes = materialize(members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")))
+    return lookup_join(members, sizes, ["group_id"])

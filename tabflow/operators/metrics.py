@@ -44,12 +44,13 @@ def _ratio(a: Column, b: Column) -> Column:
     return F.when(b == 0, F.lit(0.0)).otherwise(a.cast("double") / b.cast("double"))
 
 
-def metrics_from_counts(counts: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+def metrics_from_counts(counts: DataFrame, names: dict[str, str] | None = None, keep: Sequence[str | Column] = ()) -> DataFrame:
     """Accuracy and class-weighted precision, recall and F1 from tn/fp/fn/tp.
 
     For class c with n_c true rows: P_c, R_c and F_c are 0 when undefined,
     and each weighted metric is sum(n_c / N * M_c) - so weighted F1 is not
-    the harmonic mean of the weighted precision and recall.
+    the harmonic mean of the weighted precision and recall. Columns in
+    ``keep`` come first.
     """
     names = {"accuracy": "accuracy", "precision": "weighted_precision", "recall": "weighted_recall",
              "f1": "weighted_f1", **(names or {})}
@@ -64,6 +65,7 @@ def metrics_from_counts(counts: DataFrame, names: dict[str, str] | None = None)
     w0 = _ratio(n0, total)
     w1 = _ratio(n1, total)
     return counts.select(
+        *keep,
         _ratio(tn + tp, total).alias(names["accuracy"]),
         (w0 * p0 + w1 * p1).alias(names["precision"]),
         (w0 * r0 + w1 * r1).alias(names["recall"]),

@@ -27,6 +27,7 @@ from tabflow.operators.model import unscorable_rows as unscorable
 from tabflow.operators.quantiles import column_mode, group_median, table_median
 from tabflow.operators.split import key_hash_split as hash_split
 from tabflow.operators.split import random_split, split_sizes as sizes
+from tabflow.operators.trait_sets import common_trait_sets
 from tabflow.plans.fitted import memo
 from tabflow.plans.presets import (
     AGE_BAND_WIDTH,
@@ -240,6 +241,13 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution_distances(labelled, unlabelled, MODEL_SPEC.categorical, MODEL_SPEC.numeric)
 
 
+def survival_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination of traits that at least 5% of the labelled passengers
+    share, its outcome rate, and what it tells beyond its parts."""
+    found = common_trait_sets(labelled_features(spark, data_dir, exact=True), [*MODEL_SPEC.categorical, "Pclass", "IsAlone"], SPEC.label)
+    return found.select("traits", F.col("rows").alias("passengers"), F.col("rate").alias("survival_rate"), "gain")
+
+
 def unscorable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled rows that cannot be scored, with the numeric features that
     stay NULL or NaN after imputation."""

@@ -16,6 +16,7 @@ from tabflow.operators import metrics as M
 from tabflow.operators import profile as P
 from tabflow.operators.features import engineer_features, family_size
 from tabflow.operators.importance import permutation_importance
+from tabflow.operators.resampling import metric_intervals
 from tabflow.operators.split import key_hash_side
 from tabflow.plans import passengers as Q
 from tabflow.plans.fitted import memo
@@ -104,6 +105,11 @@ def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.calibration(holdout_run(spark, data_dir).scored, SPEC.label, "p_survived")
 
 
+def holdout_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holdout metric with its 95% interval over resampled passengers."""
+    return metric_intervals(holdout_run(spark, data_dir).scored, SPEC.id_col, SPEC.label, "p_survived", seed=SPLIT_SEED)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much ROC area the holdout loses when one feature is shuffled."""
     _, validation = keyed_sides(Q.labelled_features(spark, data_dir), MODEL_SPEC, SPEC.id_col, seed=SPLIT_SEED)

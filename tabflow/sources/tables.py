@@ -34,6 +34,15 @@ MANIFEST_LINES = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
+OUTCOME_REPORTS = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("PassengerId", T.LongType()),
+    T.StructField("Name", T.StringType()),
+    T.StructField("Survived", T.IntegerType()),
+    T.StructField("reported_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 DOCUMENTS = T.StructType([
     T.StructField("doc_id", T.LongType()),
     T.StructField("text", T.StringType()),
@@ -52,6 +61,7 @@ SCHEMAS = {
     "passengers_labelled": LABELLED_PASSENGERS,
     "passengers_unlabelled": UNLABELLED_PASSENGERS,
     "manifest_lines": MANIFEST_LINES,
+    "outcome_reports": OUTCOME_REPORTS,
     "documents": DOCUMENTS,
     "labels": DOCUMENT_LABELS,
 }
@@ -80,3 +90,9 @@ def unlabelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of landed manifest files."""
     return read_table(spark, data_dir, "manifest_lines")
+
+
+def outcome_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes of scored passengers, reported later; some name the passenger
+    instead of giving the id."""
+    return read_table(spark, data_dir, "outcome_reports")
