@@ -133,6 +133,13 @@ def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_and_report(full_model(spark, data_dir), features, MODEL_SPEC, [SPEC.id_col], "score_unlabelled")[0]
 
 
+def predicted_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One predicted outcome for each scorable unlabelled passenger, from the
+    mean probability of the passenger's rows; written once for later use."""
+    mean = F.avg("p_survived")
+    return stored(score_unlabelled(spark, data_dir).groupBy(SPEC.id_col).agg((mean > 0.5).cast("int").alias("predicted")), "predicted_outcomes")
+
+
 def score_landed_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 probability and prediction for every well-formed record of
     the landed files without a label column, scored by the forest refitted

@@ -34,13 +34,14 @@ MANIFEST_LINES = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
+# Times as written down on the spot, whatever the session's time zone.
 OUTCOME_REPORTS = T.StructType([
     T.StructField("report_id", T.LongType()),
     T.StructField("PassengerId", T.LongType()),
     T.StructField("Name", T.StringType()),
     T.StructField("Survived", T.IntegerType()),
-    T.StructField("reported_at", T.TimestampType()),
-    T.StructField("received_at", T.TimestampType()),
+    T.StructField("reported_at", T.TimestampNTZType()),
+    T.StructField("received_at", T.TimestampNTZType()),
 ])
 
 DOCUMENTS = T.StructType([
