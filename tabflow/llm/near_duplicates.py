@@ -16,11 +16,11 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.llm.columns import utf8
-from tabflow.llm.components import connected_components
+from tabflow.operators.components import connected_components
 from tabflow.session import materialize
 
 BITS = 64
@@ -88,6 +88,17 @@ def _first_shared_entry(a: str, b: str, part: str, spans: list[tuple[int, int]])
     return first
 
 
+def _of_several_crowds(index: DataFrame) -> DataFrame:
+    """The entries of buckets that hold more than one crowd, with the largest
+    crowd there as ``main``. All others are compared with it, so its members are
+    never paired with each other, however many lie in one bucket."""
+    bucket = Window.partitionBy("part", "value")
+    sized = index.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("part", "value", "crowd")))
+    largest = F.max(F.struct("__n", "crowd")).over(bucket)
+    return sized.withColumns({"__main": largest, "__all": F.count(F.lit(1)).over(bucket)}).where("__all > __main.__n").select(
+        "fp", "crowd", "part", "value", F.col("__main.crowd").alias("main"))
+
+
 def fingerprint_groups(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """``node`` and ``root`` for each distinct ``fp`` that is linked to another.
 
@@ -107,9 +118,11 @@ def fingerprint_groups(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 
     grouped = fingerprints.join(crowds, F.col("fp") == F.col("node"), "left").select("fp", F.coalesce("root", "fp").alias("crowd"))
     one_left_out = [mask & ~(1 << bit) for mask, (start, width) in zip(masks, spans) for bit in range(start, start + width)]
-    left = indexed(grouped, one_left_out)
-    right = left.select(F.col("fp").alias("fp2"), F.col("crowd").alias("crowd2"), F.col("part").alias("p2"), F.col("value").alias("v2"))
-    links = left.join(right, (F.col("part") == F.col("p2")) & (F.col("value") == F.col("v2")) & (F.col("crowd") < F.col("crowd2"))
+    entries = _of_several_crowds(indexed(grouped, one_left_out))
+    left = entries.where("crowd <> main")
+    right = entries.select(F.col("fp").alias("fp2"), F.col("crowd").alias("crowd2"), F.col("part").alias("p2"), F.col("value").alias("v2"))
+    new_pair = (F.col("crowd2") == F.col("main")) | (F.col("crowd") < F.col("crowd2"))
+    links = left.join(right, (F.col("part") == F.col("p2")) & (F.col("value") == F.col("v2")) & new_pair
                       & _within("fp", "fp2", max_bits) & _first_shared_entry("fp", "fp2", "part", spans))
     between = materialize(connected_components(links.select(F.col("crowd").alias("a"), F.col("crowd2").alias("b"))))
 
@@ -144,7 +157,7 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "te
     text are reduced to one row a task before anything is shuffled.
     """
     printed = docs.withColumn("__fp", simhash(text, shingle_words))
-    distinct = materialize(docs.select(simhash(text, shingle_words).alias("fp")).distinct())
+    distinct = materialize(printed.select(F.col("__fp").alias("fp")).distinct())
     roots = materialize(fingerprint_groups(distinct, max_bits))
     rooted = printed.join(roots, F.col("__fp") == F.col("node"), "left")
     row = F.struct(F.col(key).isNull().alias("__unkeyed"), F.col(key).alias("__key"), *[F.col(c) for c in docs.columns])
