@@ -93,7 +93,9 @@ def _of_several_crowds(index: DataFrame) -> DataFrame:
     crowd there as ``main``. All others are compared with it, so its members are
     never paired with each other, however many lie in one bucket."""
     bucket = Window.partitionBy("part", "value")
-    sized = index.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("part", "value", "crowd")))
+    # Dealt by bucket once, which serves both windows and the join that follows.
+    dealt = index.repartition("part", "value")
+    sized = dealt.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("part", "value", "crowd")))
     largest = F.max(F.struct("__n", "crowd")).over(bucket)
     return sized.withColumns({"__main": largest, "__all": F.count(F.lit(1)).over(bucket)}).where("__all > __main.__n").select(
         "fp", "crowd", "part", "value", F.col("__main.crowd").alias("main"))
