@@ -25,7 +25,8 @@ UNDETERMINED = "und"
 FEATURE_BITS = 15
 #: Odd multipliers that spread n-grams of each length over the features.
 SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
-BLOCK_TEXTS = 512
+#: Texts scored by one matrix product; their presence takes 16 MB.
+BLOCK_TEXTS = 128
 
 
 @dataclass(frozen=True)
@@ -66,11 +67,18 @@ def ngram_presence(text: bytes) -> np.ndarray:
     return present
 
 
-def _kernel(rows: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """Normalised count of shared n-grams for each row and landmark."""
-    sizes = np.sqrt(np.maximum(rows.sum(1), 1))[:, None] * np.sqrt(np.maximum(landmarks.sum(1), 1))[None, :]
-    used = landmarks.any(0)
-    return (rows[:, used].astype(np.float32) @ landmarks[:, used].astype(np.float32).T) / sizes
+class Landmarks:
+    """Landmark texts, ready to be compared with many blocks of texts."""
+
+    def __init__(self, present: np.ndarray):
+        self.used = np.flatnonzero(present.any(0))
+        self.present = present[:, self.used].astype(np.float32)
+        self.sizes = np.sqrt(np.maximum(present.sum(1), 1))
+
+    def kernel(self, rows: np.ndarray) -> np.ndarray:
+        """Normalised count of shared n-grams for each row and landmark."""
+        sizes = np.sqrt(np.maximum(rows.sum(1), 1))
+        return rows[:, self.used].astype(np.float32) @ self.present.T / sizes[:, None] / self.sizes
 
 
 def training_sample(labelled: DataFrame, key: str, label: str, text: str, rows: int) -> DataFrame:
@@ -123,7 +131,7 @@ def fit_language_model(
     packed = np.stack([np.frombuffer(p, dtype=np.uint8) for _, p in rows])
     x = np.unpackbits(packed, axis=1).astype(bool)
     chosen = np.unique(np.linspace(0, len(rows) - 1, min(landmarks, len(rows))).astype(int))
-    to_landmarks = _kernel(x, x[chosen]).astype(np.float64)
+    to_landmarks = Landmarks(x[chosen]).kernel(x).astype(np.float64)
     values, vectors = np.linalg.eigh(to_landmarks[chosen])
     firm = values > 1e-6 * values.max()
     whiten = vectors[:, firm] / np.sqrt(values[firm])
@@ -147,12 +155,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str | Column
     @F.pandas_udf("lang string, score double")
     def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
-        landmarks = np.unpackbits(known.landmarks, axis=1).astype(bool) if known.languages else None
+        landmarks = Landmarks(np.unpackbits(known.landmarks, axis=1).astype(bool)) if known.languages else None
         for batch in batches:
             langs, scores = np.full(len(batch), UNDETERMINED, dtype=object), np.zeros(len(batch))
             for at in range(0, len(batch) if known.languages else 0, BLOCK_TEXTS):
                 rows = np.stack([ngram_presence(t) for t in batch.iloc[at:at + BLOCK_TEXTS]])
-                margins = _kernel(rows, landmarks) @ known.coefficients
+                margins = landmarks.kernel(rows) @ known.coefficients
                 best, lettered = margins.argmax(1), rows.any(1)
                 langs[at:at + len(rows)] = np.where(lettered, np.array(known.languages, dtype=object)[best], UNDETERMINED)
                 scores[at:at + len(rows)] = np.where(lettered, np.clip((margins.max(1) + 1) / 2, 0, 1), 0)
