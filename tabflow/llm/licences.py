@@ -23,7 +23,32 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.columns import utf8
 
-#: Customary notices of common licences, by SPDX identifier.
+#: The notice that programs under one of the GNU licences carry.
+GNU_NOTICE = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published "
+    "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: The parts of the BSD licences. Only the third condition tells them apart, so
+#: they are compared as wholes.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution. "
+)
+BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission. "
+)
+BSD_DISCLAIMER = (
+    "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties, including, but not "
+    "limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed. In no event shall the copyright "
+    "holder or contributors be liable for any direct, indirect, incidental, special, exemplary, or consequential damages (including, but not "
+    "limited to, procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any "
+    "theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use of "
+    "this software, even if advised of the possibility of such damage."
+)
+#: Customary notices and short full texts of common licences, by SPDX identifier.
 NOTICES: dict[str, Sequence[str]] = {
     "MIT": (
         "Released under the MIT License.",
@@ -49,19 +74,21 @@ NOTICES: dict[str, Sequence[str]] = {
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
         "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     ),
-    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.",),
-    "LGPL-2.1": ("This work is licensed under the GNU Lesser General Public License, version 2.1.",),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
+    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.", GNU_NOTICE.format("program", "Affero", "3")),
+    "LGPL-2.1": ("This work is licensed under the GNU Lesser General Public License, version 2.1.", GNU_NOTICE.format("library", "Lesser", "2.1")),
+    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.", GNU_NOTICE.format("library", "Lesser", "3")),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License, Version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
-    "Zlib": ("Licensed under the zlib License.",),
-    "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", BSD_CONDITIONS + BSD_DISCLAIMER),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER),
+    "Zlib": (
+        "Licensed under the zlib License.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it "
+        "freely, subject to the following restrictions:",
     ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "ISC": (
         "Licensed under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "

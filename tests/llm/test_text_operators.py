@@ -237,3 +237,14 @@ def test_licences_of_nearly_equal_notices_are_told_apart():
     for notice, name in notices.items():
         for text in (notice, f"Some words before it. {notice} And quite a few more words behind it."):
             assert set(templates.scan(text)) == ({name} if name else set()), text
+
+
+@pytest.mark.parametrize("name", ["BSD-2-Clause", "BSD-3-Clause", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "GPL-3.0", "Zlib"])
+def test_full_texts_are_named_rightly_in_a_source_file(name):
+    """Numbered conditions, comment marks, and a made-up owner in place of the usual words."""
+    text = licences.NOTICES[name][-1].replace("the copyright holder nor", "Doe Tools nor").replace("Redistributions", "\n\n1. Redistributions")
+    words = text.split(" ")
+    comment = "\n".join(" * " + " ".join(words[i:i + 11]) for i in range(0, len(words), 11))
+    templates = licences.Templates(licences.NOTICES, 0.8)
+    for whole in (text, f"/*\n * Copyright 2024 Jane Doe\n{comment}\n */\n{prose(ENGLISH, 1)}", f"{prose(ENGLISH, 2)}\n\n{text.upper()}\n\n{prose(ENGLISH, 3)}"):
+        assert set(templates.scan(whole)) == {name}
