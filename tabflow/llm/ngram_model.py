@@ -106,13 +106,23 @@ def _mapped(folder: str, name: str, kind: type) -> np.ndarray:
     return np.memmap(path, dtype=kind, mode="r") if os.path.exists(path) else np.empty(0, dtype=kind)
 
 
+def _save_counts(folder: str, name: str, counts: np.ndarray) -> None:
+    """Takes 64 bits for each count only where one needs them."""
+    _save(folder, name, counts.astype(np.uint64 if len(counts) and counts.max() >> 32 else np.uint32))
+
+
+def _mapped_counts(folder: str, name: str, size: int) -> np.ndarray:
+    path = os.path.join(folder, name)
+    return _mapped(folder, name, np.uint64 if size and os.path.getsize(path) == 8 * size else np.uint32)
+
+
 class _SortedArrays:
     """Looks up many sorted keys in the shards' mapped arrays."""
 
     def __init__(self, folder: str, name: str, shards: int):
         self.bounds = _bounds(shards)
         self.keys = [_mapped(folder, f"{name}-{i}.keys", np.uint64) for i in range(shards)]
-        self.counts = [_mapped(folder, f"{name}-{i}.counts", np.uint32) for i in range(shards)]
+        self.counts = [_mapped_counts(folder, f"{name}-{i}.counts", len(keys)) for i, keys in enumerate(self.keys)]
 
     def find(self, wanted: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
         """For each shard with any key: its number, the part of ``wanted`` in
@@ -151,7 +161,7 @@ def _save_words(rows: pd.DataFrame, folder: str) -> pd.DataFrame:
     keys, counts = _summed(_joined(rows["keys"], np.uint64), _joined(rows["counts"], np.uint32).astype(np.int64))
     shard = int(rows["shard"].iloc[0])
     _save(folder, f"words-{shard}.keys", keys)
-    _save(folder, f"words-{shard}.counts", counts.astype(np.uint32))
+    _save_counts(folder, f"words-{shard}.counts", counts)
     return pd.DataFrame({"shard": [shard], "n": [len(keys)], "total": [int(counts.sum())]})
 
 
@@ -171,7 +181,7 @@ def _save_pairs(rows: pd.DataFrame, folder: str, offsets: Sequence[int]) -> pd.D
     keys, counts = _summed(_joined(rows["keys"], np.uint64), _joined(rows["counts"], np.uint32).astype(np.int64))
     shard = int(rows["shard"].iloc[0])
     _save(folder, f"pairs-{shard}.keys", keys)
-    _save(folder, f"pairs-{shard}.counts", counts.astype(np.uint32))
+    _save_counts(folder, f"pairs-{shard}.counts", counts)
     pairs = keys * np.uint64(UNSPREAD)
     # A word and one of four roles in one number.
     roles = np.concatenate(((pairs >> np.uint64(32)) * np.uint64(4) + np.minimum(counts, 3).astype(np.uint64) - np.uint64(1), (pairs & np.uint64(0xFFFFFFFF)) * np.uint64(4) + np.uint64(3)))

@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -112,6 +113,14 @@ def test_scores_are_those_of_a_kneser_ney_model(spark):
         assert s.score == pytest.approx(sum(math.log10(chance(u, v)) for u, v in zip(["</s>", *tokens], tokens)))
 
 
+@pytest.mark.parametrize("most", [7, (1 << 32) - 1, 1 << 32, 1 << 40])
+def test_counts_of_any_size_come_back(tmp_path, most):
+    ngram_model._save(tmp_path, "words-0.keys", np.array([3, 5, 9], dtype=np.uint64))
+    ngram_model._save_counts(tmp_path, "words-0.counts", np.array([1, most, 2]))
+    saved = ngram_model._SortedArrays(tmp_path, "words", 2)
+    assert [c.tolist() for c in saved.counts] == [[1, most, 2], []]
+
+
 def test_conversation_digests(spark):
     """Made-up chat turns, some holding the marks that the template itself uses."""
     r = random.Random(3)
