@@ -158,16 +158,19 @@ class Templates:
         top = min(fitting, default=None)
         return top and (-top[0], top[1])
 
-    def within(self, text: str) -> dict[str, float]:
+    def within(self, text: str) -> dict[str, float] | None:
         """Licences whose notices stand anywhere among a lower-case text's
         words. Where notices of several licences fit the same words, only the
-        nearest counts."""
+        nearest counts. None if the text shares too few bigrams with every
+        template for any part of it to reach the threshold."""
         numbers = defaultdict(count(len(self.numbers)).__next__, self.numbers)
         words = np.fromiter(map(numbers.__getitem__, map(re.Match.group, WORD.finditer(text))), dtype=np.int64)
         at = np.flatnonzero((words[:-1] < len(self.numbers)) & (words[1:] < len(self.numbers)))
         pair = self.pair_at[words[at], words[at + 1]]
         at, pair = at[pair >= 0], pair[pair >= 0]
         likely = np.flatnonzero(self.holds[np.unique(pair)].sum(axis=0) >= self.fewest) if len(at) else ()
+        if not len(likely):
+            return None
         windows = []
         before = None
         for row in likely:
@@ -215,6 +218,8 @@ class Templates:
         among other words."""
         text = text.lower()
         found = self.within(text)
+        if found is None:
+            return {}
         for part in {text, *PARAGRAPH.split(text), *text.split("\n")}:
             if hit := self.best(part):
                 found[hit[1]] = max(hit[0], found.get(hit[1], 0.0))
