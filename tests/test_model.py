@@ -9,11 +9,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabflow.operators import metrics as M
+from tabflow.operators import model as forests
 from tabflow.operators.importance import in_random_order, permutation_importance
 from tabflow.operators.model import (
     InvalidTrainingInput,
     ModelSpec,
     blank_categories_to_null,
+    bundled,
     encoding_pipeline,
     fit_model,
     score,
@@ -272,3 +274,30 @@ def test_cross_validation_scores_every_row_once_and_never_trains_on_copies(spark
     got = cross_validate(df, specs, "id").collect()
     assert sorted((r.setting, r.fold) for r in got) == [(d, f) for d in (2, 8) for f in range(3)]
     assert all(0.2 < r.auc < 0.8 for r in got)
+
+
+def test_equal_rows_are_bundled_and_none_is_lost(spark):
+    df = spark.createDataFrame([("a", 1)] * 10 + [("b", 0)] * 3 + [(None, 1)], "c string, y int")
+    got = sorted(((r.c or "", r.y, r.w) for r in bundled(df, ["c", "y"], 4, "w").collect()))
+    assert got == [("", 1, 1.0), ("a", 1, 2.0), ("a", 1, 4.0), ("a", 1, 4.0), ("b", 0, 3.0)]
+
+
+def test_a_large_table_is_learned_from_without_a_training_row_for_each_row(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [(i, y, rng.choice("ab"), float(y) + rng.random() * 1.5, rng.randint(1, 3)) for i in range(3000) for y in [rng.randint(0, 1)]]
+    df = spark.createDataFrame([*rows, (-1, 1, "a", None, 1)], "id long, y int, c string, x double, k int")
+    spec = ModelSpec(("c",), ("x", "k"), "y", SMALL_FOREST)
+    singly = fit_model(df, spec)
+    entered = []
+    def counted(*given):
+        bundles = bundled(*given)
+        entered.append(bundles.count())
+        return bundles
+    monkeypatch.setattr(forests, "SINGLE_ROWS", 200)
+    monkeypatch.setattr(forests, "bundled", counted)
+    together = fit_model(df, spec)
+    assert entered and entered[0] < 1000
+    areas = [M.roc_auc(score(m, df, spec, keep=["y"]), "y", "p_survived").first().auc for m in (singly, together)]
+    assert areas[1] == pytest.approx(areas[0], abs=0.03) and areas[1] > 0.75
+    assert score(together, df, spec, keep=["id"]).count() == 3000
+    assert len(together.stages[-1].featureImportances) == len(singly.stages[-1].featureImportances)
