@@ -8,7 +8,9 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tabflow.operators.joins import lookup_join
 from tabflow.plans import documents, manifests, passengers
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -85,3 +87,11 @@ def test_lookup_join_keeps_order_and_falls_back_to_a_shuffle_join(spark):
         assert sorted((r.id, r.m) for r in big.collect()) == [(1, 1.5), (2, None), (3, 2.5)]
     finally:
         spark.conf.set(key, before)
+
+
+def test_a_large_lookup_is_not_broadcast_on_a_small_estimate(spark):
+    df = spark.range(100).withColumnRenamed("id", "k")
+    lookup = spark.range(50).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+    joined = lookup_join(df, lookup, ["k"], max_broadcast_bytes=1)
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.where("v is not null").count() == 50
