@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.components import connected_components
 from tabflow.operators.copies import written_out
-from tabflow.operators.joins import lookup_join
+from tabflow.operators.joins import crowd_join, lookup_join
 from tabflow.session import materialize
 
 
@@ -54,9 +54,10 @@ def linked_groups(df: DataFrame, key: str, links: Sequence[Sequence[Column]]) ->
     for columns in links:
         names = [f"__v{i}" for i in range(len(columns))]
         shared = df.select(F.col(key).alias("a"), *[c.alias(n) for c, n in zip(columns, names)]).dropna(subset=names).distinct()
-        smallest = materialize(shared.groupBy(*names).agg(F.min("a").alias("b"), F.max("a").alias("__most")).where("b < __most").drop("__most"))
-        ties.append(lookup_join(shared, smallest, names, "inner").select("a", "b"))
+        smallest = materialize(shared.groupBy(*names).agg(F.min("a").alias("b"), F.count("a").alias("__keys")).where("__keys > 1"))
+        ties.append(crowd_join(shared, smallest, names, "__keys").select("a", "b"))
     roots = materialize(connected_components(reduce(DataFrame.union, ties)))
-    members = df.select(key).distinct().join(roots, F.col(key) == F.col("node"), "left").select(key, F.coalesce("root", key).alias("group_id"))
+    members = materialize(df.select(key).distinct().join(roots, F.col(key) == F.col("node"), "left").select(key, F.coalesce("root", key).alias("group_id")))
     sizes = materialize(members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")))
-    return lookup_join(members, sizes, ["group_id"])
+    grouped = crowd_join(members.where(F.col("group_id").isNotNull()), sizes, ["group_id"], "group_size")
+    return grouped.union(members.where(F.col("group_id").isNull()).withColumn("group_size", F.lit(None).cast("bigint")))

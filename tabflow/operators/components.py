@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.operators.joins import crowd_join
 from tabflow.session import materialize
 
 
 def _attach_to_smallest(links: DataFrame) -> DataFrame:
     """For each node ``a``, tie its neighbours ``b`` to the smallest of them
-    and itself. The smallest is found with a map-side minimum, so a node with
-    very many neighbours is never gathered in one place."""
-    smallest = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select("node", F.least("node", "least").alias("least"))
-    return links.join(smallest, F.col("a") == F.col("node")).select("a", "b", "least")
+    and itself. A node with very many neighbours is never gathered in one place,
+    neither to find the smallest nor to hand it on."""
+    smallest = links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count(F.lit(1)).alias("__links"))
+    return crowd_join(links, smallest, ["a"], "__links").select("a", "b", "least")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())
         before = state
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = _attach_to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        larger = materialize(_attach_to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
         tied = _attach_to_smallest(larger)
         moved = tied.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = materialize(tied.select("a", F.col("least").alias("b")).union(moved).distinct())

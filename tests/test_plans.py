@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tabflow.operators.joins import lookup_join
+from tabflow.operators.joins import crowd_join, lookup_join
 from tabflow.plans import documents, manifests, passengers
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -95,3 +95,12 @@ def test_a_large_lookup_is_not_broadcast_on_a_small_estimate(spark):
     joined = lookup_join(df, lookup, ["k"], max_broadcast_bytes=1)
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.where("v is not null").count() == 50
+
+
+def test_rows_of_crowded_keys_are_joined_where_they_are(spark):
+    df = spark.createDataFrame([("a", i) for i in range(20)] + [("b", 1), ("c", 2), (None, 3)], "k string, i int")
+    sizes = df.groupBy("k").agg(F.count(F.lit(1)).alias("n")).where("k <> 'c'")
+    joined = crowd_join(df, sizes, ["k"], "n", crowd=5)
+    assert sorted(map(tuple, joined.collect())) == sorted([("a", i, 20) for i in range(20)] + [("b", 1, 1)])
+    text = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" in text
