@@ -135,11 +135,13 @@ def roc_auc(scored: DataFrame, label: str, score: str, num_bins: int = 0, name:
     )
 
 
-def roc_auc_by(scored: DataFrame, keys: Sequence[str], label: str, score: str, name: str = "auc") -> DataFrame:
-    """The exact area of ``roc_auc`` for each key tuple, all in one go."""
+def roc_auc_by(scored: DataFrame, keys: Sequence[str], label: str, score: str, name: str = "auc", rows: str | None = None) -> DataFrame:
+    """The exact area of ``roc_auc`` for each key tuple, all in one go. The column
+    ``rows``, if given, says how many rows each one stands for."""
     lab = F.col(label).cast("double")
+    number = lambda of: F.sum(F.when(of, F.col(rows) if rows else F.lit(1)).otherwise(0))
     known = scored.where(lab.isNotNull() & F.col(score).isNotNull()).groupBy(*keys, F.col(score).cast("double").alias("__s"))
-    levels = materialize(known.agg(F.count_if(lab == 1).alias("pos"), F.count_if(lab == 0).alias("neg")))
+    levels = materialize(known.agg(number(lab == 1).alias("pos"), number(lab == 0).alias("neg")))
     exact = lambda c: c.cast("decimal(38,0)")
     won = F.sum(exact(F.col("pos")) * exact(2 * F.col("neg_before") + F.col("neg")))
     pairs = exact(F.sum("pos")) * exact(F.sum("neg"))

@@ -19,6 +19,7 @@ from tabflow.operators.model import (
     encoding_pipeline,
     fit_model,
     score,
+    score_counted,
     unscorable_rows,
 )
 from tabflow.plans import passengers as Q
@@ -301,3 +302,39 @@ def test_a_large_table_is_learned_from_without_a_training_row_for_each_row(spark
     assert areas[1] == pytest.approx(areas[0], abs=0.03) and areas[1] > 0.75
     assert score(together, df, spec, keep=["id"]).count() == 3000
     assert len(together.stages[-1].featureImportances) == len(singly.stages[-1].featureImportances)
+
+
+@pytest.fixture(scope="module")
+def grown_on_bundles(spark):
+    """A forest for a large table, its spec, and rows of which many are alike to it."""
+    rng = random.Random(9)
+    rows = [(i, y, rng.choice(["a", "b", "", None]), float(y) + rng.random() * 1.5, rng.randint(1, 3)) for i in range(3000) for y in [rng.randint(0, 1)]]
+    df = spark.createDataFrame([*rows, *rows[:50], (-1, 1, "a", None, 1), (-2, 0, "unseen", 0.5, 9)], "id long, y int, c string, x double, k int")
+    spec = ModelSpec(("c",), ("x", "k"), "y", SMALL_FOREST)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forests, "SINGLE_ROWS", 200)
+        return fit_model(df, spec), spec, df
+
+
+def test_rows_alike_to_a_forest_are_scored_once_and_all_come_back(spark, grown_on_bundles, monkeypatch):
+    model, spec, df = grown_on_bundles
+    p = vector_to_array("probability")[1]
+    singly = model.transform(blank_categories_to_null(df, ["c"])).select("id", "c", p.alias("p"))
+    walked = []
+    def counted(kinds):
+        walked.append(kinds.count())
+        return forests.stored(kinds, "test", "kinds")
+    monkeypatch.setattr(forests, "materialize", counted)
+    got = score(model, df, spec, keep=["id", "c"])
+    order = lambda rows: sorted((r.id, r[2]) for r in rows)
+    assert order(got.collect()) == order(singly.collect()) and got.count() == 3051
+    assert walked and walked[0] < 600
+    assert got.where("prediction != cast(p_survived > 0.5 as double)").count() == 0
+
+
+def test_counted_scores_give_the_same_area(spark, grown_on_bundles):
+    model, spec, df = grown_on_bundles
+    rows = score_counted(model, df, spec, ["y"], "n")
+    assert rows.count() < 1000 and rows.agg(F.sum("n")).first()[0] == 3051
+    area = M.roc_auc(score(model, df, spec, keep=["y"]), "y", "p_survived").first().auc
+    assert M.roc_auc_by(rows.withColumn("all", F.lit(1)), ["all"], "y", "p_survived", rows="n").first().auc == pytest.approx(area, abs=1e-12)
