@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.copies import written_out
 from tabflow.operators.metrics import roc_auc_by
-from tabflow.operators.model import ModelSpec, score
+from tabflow.operators.model import ModelSpec, score_counted, seen_by
 from tabflow.operators.prefix import group_prefix_sums
 from tabflow.session import materialize
 
@@ -29,8 +29,10 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, spec: ModelSpe
 
     In a random order every row takes the values of the one half a round ahead,
     so each value is used exactly once. One join brings both together; then all
-    features are tried in a single scoring run.
+    features are tried in a single scoring run, where equal rows are scored once.
     """
+    names = [*spec.categorical, *spec.numeric]
+    model, rows, spec = seen_by(model, rows, spec)
     inputs = [*spec.categorical, *spec.numeric]
     placed = in_random_order(rows.select(*inputs, spec.label), seed, "__place")
     n = max(1, placed.count())
@@ -38,7 +40,8 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, spec: ModelSpe
     both = placed.join(ahead, F.col("__place") == F.col("__to"))
     trials = [F.struct(F.lit(f).alias("__tried"), *[F.col(f"__new_{c}" if c == f else c).alias(c) for c in inputs], F.col(spec.label)) for f in ("", *inputs)]
     areas = {r["__tried"]: r["auc"] for r in roc_auc_by(
-        score(model, both.select(F.inline(F.array(*trials))), spec, keep=["__tried", spec.label]), ["__tried"], spec.label, "p_survived").collect()}
+        score_counted(model, both.select(F.inline(F.array(*trials))), spec, ["__tried", spec.label], "__rows"),
+        ["__tried"], spec.label, "p_survived", rows="__rows").collect()}
     whole = areas.get("")
     drop = lambda f: None if whole is None else whole - areas[f]
-    return rows.sparkSession.createDataFrame([(f, whole, drop(f)) for f in inputs], "feature string, auc double, auc_drop double")
+    return rows.sparkSession.createDataFrame([(name, whole, drop(f)) for name, f in zip(names, inputs)], "feature string, auc double, auc_drop double")

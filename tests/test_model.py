@@ -338,3 +338,10 @@ def test_counted_scores_give_the_same_area(spark, grown_on_bundles):
     assert rows.count() < 1000 and rows.agg(F.sum("n")).first()[0] == 3051
     area = M.roc_auc(score(model, df, spec, keep=["y"]), "y", "p_survived").first().auc
     assert M.roc_auc_by(rows.withColumn("all", F.lit(1)), ["all"], "y", "p_survived", rows="n").first().auc == pytest.approx(area, abs=1e-12)
+
+
+def test_importance_of_a_forest_grown_on_bundles_names_the_features(spark, grown_on_bundles):
+    model, spec, df = grown_on_bundles
+    got = {r.feature: r for r in permutation_importance(model, df.dropna(subset=["x"]), spec).collect()}
+    assert set(got) == {"c", "x", "k"}
+    assert got["x"].auc_drop > 0.2 and abs(got["c"].auc_drop) < 0.1
