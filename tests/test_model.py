@@ -132,6 +132,11 @@ def test_landed_score_records_are_scored_once(spark, sf001):
     assert all(r.prediction in (0.0, 1.0) and 0.0 <= r.p_survived <= 1.0 for r in rows)
 
 
+def test_landed_lines_are_parsed_once_for_all_scoring_steps(spark, sf001):
+    read = S.score_landed_manifests(spark, sf001).inputFiles()
+    assert read and not any("manifest_lines" in path for path in read)
+
+
 def test_retraining_comparison_scores_both_sets_on_the_same_rows(spark, sf001):
     rows = {r.training_set: r for r in S.retrain_with_landed_records(spark, sf001).collect()}
     alone = S.holdout_evaluation(spark, sf001).first()
